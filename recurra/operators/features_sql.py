@@ -12,7 +12,7 @@ from recurra.schema import FEATURE_NAMES, LAG_FLAGS, LAGS
 
 # Conformed rows: valid yyyyMMdd dates only, NaN amounts as null, tokens as the
 # sorted distinct words of the lower-cased description after '.' became a space.
-CONFORMED_HISTORY_SQL = r"""
+_CONFORMED_TEMPLATE = r"""
 SELECT
   id,
   "user" AS user_id,
@@ -25,15 +25,22 @@ SELECT
   description,
   list_sort(list_distinct(regexp_extract_all(lower(replace(coalesce(description, ''), '.', ' ')),
                                              '[\p{L}\p{N}_]{2,}'))) AS tokens,
-  monthly
+  monthly{raw}
 FROM expense_history
 WHERE regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL
 """
 
+CONFORMED_HISTORY_SQL = _CONFORMED_TEMPLATE.replace("{raw}", "")
+
+# The stored row as one struct, for writing results back onto the history.
+_RAW_ROW = (""",
+  {'id': id, 'amount': amount, 'category': category, 'date': date, 'description': description,
+   'monthly': monthly, 'yearMonth': "yearMonth", 'user': "user"} AS raw_row""")
+
 # Usable rows (dated 2010-01-01 or later), each numbered so repeats stay distinct.
 USABLE_ROWS_SQL = f"""
 SELECT *, row_number() OVER () AS rid
-FROM ({CONFORMED_HISTORY_SQL}) c
+FROM ({_CONFORMED_TEMPLATE.replace("{raw}", _RAW_ROW)}) c
 WHERE date >= DATE '2010-01-01'
 """
 
@@ -100,3 +107,77 @@ FEATURES_TRAINING_SQL = _features_sql(training=True)
 
 # The 35 features of every unlabelled usable row; sesm only among unlabelled rows.
 FEATURES_INFERENCE_SQL = _features_sql(training=False)
+
+
+def _features_with(training: bool, extra: list[str]) -> str:
+    """The feature SQL carrying extra target columns (for per-category or per-user reports)."""
+    sql = _features_sql(training)
+    cols = "".join(f",\n  t.{c}" for c in extra)
+    sql = sql.replace("\nFROM t JOIN fl ON fl.rid = t.rid", f"{cols}\nFROM t JOIN fl ON fl.rid = t.rid")
+    return sql.replace("t.month_idx, t.tokens\n", "t.month_idx, t.tokens" + cols.replace("\n ", "") + "\n")
+
+
+_LAGGED_PAIRS = f"""
+WITH u AS ({USABLE_ROWS_SQL}),
+lags AS (SELECT * FROM (VALUES (1), (2), (3), (4)) v(lag))
+SELECT t.rid, t.id, lags.lag, m.id AS peer_id, m.date AS peer_date,
+       CAST(len(list_intersect(t.tokens, m.tokens)) AS INTEGER) AS shared, m.day AS peer_day
+FROM u t, lags, u m
+WHERE m.user_id = t.user_id AND m.category = t.category AND m.amount = t.amount
+  AND m.month_idx = t.month_idx - lags.lag
+"""
+
+# Every (target, lag, earlier matching row) with the shared word count and the peer's day.
+LAG_MATCHES_SQL = f"SELECT id, CAST(lag AS INTEGER) AS lag, peer_id, shared, peer_day FROM ({_LAGGED_PAIRS}) p"
+
+# Ordered pairs of different usable rows with the same key and month sharing a word.
+SAME_MONTH_PEERS_SQL = f"""
+WITH u AS ({USABLE_ROWS_SQL})
+SELECT t.id, p.id AS peer_id, CAST(len(list_intersect(t.tokens, p.tokens)) AS INTEGER) AS shared
+FROM u t, u p
+WHERE t.rid <> p.rid AND p.user_id = t.user_id AND p.category = t.category AND p.amount = t.amount
+  AND p.year_month = t.year_month AND len(list_intersect(t.tokens, p.tokens)) > 0
+"""
+
+# Per target row and lag: n, s, day span and same-day flag.
+MATCH_COUNTS_SQL = _lag_statistics_sql("TRUE") + """
+SELECT t.id, CAST(st.lag AS INTEGER) AS lag, st.n, st.s, st.min_day, st.max_day, st.same_day
+FROM st JOIN t ON t.rid = st.rid
+"""
+
+# Per target row and lag with matches: the peer sharing most words (earliest date, smallest id).
+BEST_MATCH_SQL = f"""
+SELECT id, CAST(lag AS INTEGER) AS lag,
+       arg_min(peer_id, (-shared, peer_date, peer_id)) AS best_peer_id, max(shared) AS shared
+FROM ({_LAGGED_PAIRS}) p
+GROUP BY rid, id, lag
+"""
+
+QUIRK_COUNTS_SQL = _lag_statistics_sql("TRUE") + """,
+near AS (
+  SELECT t.rid, lags.lag, coalesce(bool_or(abs(p.peer_day - t.day) <= 3), false) AS near_day
+  FROM t CROSS JOIN lags LEFT JOIN pairs p ON p.rid = t.rid AND p.lag = lags.lag
+  GROUP BY ALL
+)
+SELECT
+  count(*) FILTER (WHERE st.n >= 2 AND st.s = 1) AS q1_pairs,
+  count(*) FILTER (WHERE fl.sacd3 = 1 AND NOT near.near_day) AS q2_pairs,
+  count(*) FILTER (WHERE fl.sacd = 0 AND near.near_day AND fl.sacd3 = 0) AS q2_missed
+FROM st JOIN fl USING (rid, lag) JOIN near USING (rid, lag)
+"""
+
+FEATURE_TOTALS_SQL = f"""
+WITH tr AS (UNPIVOT (SELECT {", ".join(f"sum({n}) AS {n}" for n in FEATURE_NAMES)}
+                     FROM ({FEATURES_TRAINING_SQL}) f) ON COLUMNS(*) INTO NAME feature VALUE training),
+inf AS (UNPIVOT (SELECT {", ".join(f"coalesce(sum({n}), 0) AS {n}" for n in FEATURE_NAMES)}
+                 FROM ({FEATURES_INFERENCE_SQL}) f) ON COLUMNS(*) INTO NAME feature VALUE inference)
+SELECT feature, CAST(training AS BIGINT) AS training, CAST(inference AS BIGINT) AS inference
+FROM tr JOIN inf USING (feature)
+ORDER BY list_position({[n for n in FEATURE_NAMES]}, feature)
+"""
+
+FEATURE_PATTERNS_SQL = f"""
+SELECT concat({", ".join(f"CAST({n} AS VARCHAR)" for n in FEATURE_NAMES)}) AS pattern,
+       count(*) AS rows, CAST(count(*) FILTER (WHERE monthly) AS BIGINT) AS positives
+FROM ({FEATURES_TRAINING_SQL}) f WHERE monthly IS NOT NULL GROUP BY pattern
+"""
