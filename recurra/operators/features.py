@@ -70,22 +70,24 @@ def day_histograms(stored: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("day", "cnt"))).alias("hist"))
 
 
-def word_table(stored: DataFrame) -> DataFrame:
+def word_table(stored: DataFrame, unlabelled_ids: bool = True) -> DataFrame:
     """Per (key, month, word): row counts, unlabelled id range and capped candidate classes.
 
     ``cands`` holds ``(id, tokens, c)`` for the CANDIDATE_IDS smallest ids that
     contain the word, where ``c`` counts the rows of that id and word set.
+    The smallest and largest unlabelled ids (needed only to score requests,
+    which exclude their own id) are left null unless ``unlabelled_ids``.
     """
     k = keyed(stored)
     classes = k.groupBy(*MATCH_KEY, "month_idx", "id", "tokens").agg(
         F.count(F.lit(1)).alias("c"),
         F.count_if(F.col("monthly").isNull()).alias("cu"))
     per_word = classes.select("*", F.explode("tokens").alias("word"))
+    ids = ([F.min(F.when(F.col("cu") > 0, F.col("id"))).alias("unl_min_id"),
+            F.max(F.when(F.col("cu") > 0, F.col("id"))).alias("unl_max_id")] if unlabelled_ids else
+           [F.lit(None).cast("string").alias("unl_min_id"), F.lit(None).cast("string").alias("unl_max_id")])
     counts = per_word.groupBy(*MATCH_KEY, "month_idx", "word").agg(
-        F.sum("c").alias("n_rows"),
-        F.sum("cu").alias("n_unlabelled"),
-        F.min(F.when(F.col("cu") > 0, F.col("id"))).alias("unl_min_id"),
-        F.max(F.when(F.col("cu") > 0, F.col("id"))).alias("unl_max_id"))
+        F.sum("c").alias("n_rows"), F.sum("cu").alias("n_unlabelled"), *ids)
     w = Window.partitionBy(*MATCH_KEY, "month_idx", "word").orderBy("id")
     cands = (per_word.withColumn("_r", F.dense_rank().over(w))
              .where(F.col("_r") <= CANDIDATE_IDS)
@@ -249,41 +251,62 @@ def lag_statistics(profiles: DataFrame, stored: DataFrame, words: DataFrame | No
                     "min_day", "max_day", "same_day", "near_day"))
 
 
+def _shared_rows(cands: Column, exclude: bool) -> Column:
+    """min(s, 3) from the candidate classes gathered over all of a target's words."""
+    if exclude:
+        cands = F.filter(cands, lambda c: F.col("exclude_id").isNull() | (c["id"] != F.col("exclude_id")))
+    distinct = F.array_distinct(cands)
+    return F.least(F.aggregate(distinct, F.lit(0).cast("bigint"), lambda acc, c: acc + c["c"]), F.lit(3))
+
+
 def profile_features(profiles: DataFrame, stored: DataFrame | StoredIndex, mode: str,
                      exclude: bool = False) -> DataFrame:
     """Per distinct profile: the 28 lag flags and sesm.
 
-    The per-lag statistics, the shared-word counts and sesm are stacked in one
-    long table and widened by a single aggregation on the profile.
+    The per-lag day statistics and the word matches (lags 0..4) are stacked
+    in one long table and widened by a single aggregation on the profile;
+    the candidate classes of all of a profile's words are merged there, at
+    most CANDIDATE_IDS ids per word, so the buffer is bounded by the
+    profile's word count.
     """
     pc = _profile_cols(exclude)
-    words = stored.words if isinstance(stored, StoredIndex) else word_table(stored)
+    if isinstance(stored, StoredIndex):
+        words = stored.words
+    else:
+        words = word_table(stored, unlabelled_ids=(mode == "request"))
     days = lag_day_stats(profiles, stored, exclude)
-    shared = lag_word_counts(profiles, words, exclude)
-    sesm = same_month_flags(profiles, words, mode, exclude)
+    m = _word_matches(profiles, words, exclude, 0, LAGS)
+    if mode == "training":
+        hit = F.col("n_rows") >= 2
+    elif mode == "inference":
+        hit = F.col("n_unlabelled") >= 2
+    elif mode == "request":
+        x = F.col("exclude_id") if exclude else F.lit(None).cast("string")
+        hit = F.col("unl_min_id").isNotNull() & (
+            x.isNull() | (F.col("unl_min_id") != x) | (F.col("unl_max_id") != x))
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    cand_type = "array<struct<id:string,tokens:array<string>,c:bigint>>"
     null_l = F.lit(None).cast("bigint")
     null_i = F.lit(None).cast("int")
-    null_b = F.lit(None).cast("boolean")
-    stacked = reduce(DataFrame.unionByName, [
-        days.select(*pc, "lag", "n", null_l.alias("s3"), "min_day", "max_day", "same_day",
-                    null_i.alias("sesm")),
-        shared.select(*pc, "lag", null_l.alias("n"), F.col("s3").cast("bigint").alias("s3"),
-                      null_i.alias("min_day"), null_i.alias("max_day"), null_b.alias("same_day"),
-                      null_i.alias("sesm")),
-        sesm.select(*pc, F.lit(0).alias("lag"), null_l.alias("n"), null_l.alias("s3"),
-                    null_i.alias("min_day"), null_i.alias("max_day"), null_b.alias("same_day"), "sesm"),
-    ])
+    stacked = days.select(*pc, "lag", "n", "min_day", "max_day", "same_day",
+                          null_i.alias("sesm"), F.lit(None).cast(cand_type).alias("cands")).unionByName(
+        m.select(*pc, "lag", null_l.alias("n"), null_i.alias("min_day"), null_i.alias("max_day"),
+                 F.lit(None).cast("boolean").alias("same_day"),
+                 F.when(F.col("lag") == 0, hit.cast("int")).alias("sesm"),
+                 F.when(F.col("lag") > 0, F.col("cands")).alias("cands")))
     aggs = []
     for k in range(1, LAGS + 1):
         at = F.col("lag") == k
-        aggs += [F.max(F.when(at, F.col(c))).alias(f"_{c}_{k}")
-                 for c in ("n", "s3", "min_day", "max_day", "same_day")]
+        aggs += [F.max(F.when(at, F.col(c))).alias(f"_{c}_{k}") for c in ("n", "min_day", "max_day", "same_day")]
+        aggs.append(F.flatten(F.collect_list(F.when(at, F.col("cands")))).alias(f"_cands_{k}"))
     aggs.append(F.max("sesm").alias("_sesm"))
     wide = stacked.groupBy(*pc).agg(*aggs)
     out = [F.col(c) for c in pc]
     for k in range(1, LAGS + 1):
-        cols = lag_flag_columns(F.col(f"_n_{k}"), F.col(f"_s3_{k}"), F.col(f"_same_day_{k}"),
-                                F.col(f"_min_day_{k}"), F.col(f"_max_day_{k}"), F.col("day"))
+        cols = lag_flag_columns(F.col(f"_n_{k}"), _shared_rows(F.col(f"_cands_{k}"), exclude),
+                                F.col(f"_same_day_{k}"), F.col(f"_min_day_{k}"), F.col(f"_max_day_{k}"),
+                                F.col("day"))
         out += [c.alias(f"{name}_m{k}") for c, name in zip(cols, LAG_FLAGS)]
     out.append(F.coalesce(F.col("_sesm"), F.lit(0)).alias("sesm"))
     return wide.select(*out)

@@ -12,8 +12,15 @@ from recurra.sources import sinks
 from recurra.sources.tables import expense_history
 
 
-def usable_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.usable(expense_history(spark, folder))
+def usable_history(spark: SparkSession, folder: str, user: str = "all", keep_raw: bool = False) -> DataFrame:
+    """Conformed rows dated 2010-01-01 or later, written once as a table and read back.
+
+    The feature build reads these rows in several branches (targets, day
+    histograms, word table); a written table means the descriptions are
+    parsed and tokenised once, and a lost executor restarts from the table.
+    """
+    u = history.for_user(history.usable(expense_history(spark, folder), keep_raw=keep_raw), user)
+    return sinks.materialise(u, "usable_history")
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
