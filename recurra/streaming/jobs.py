@@ -163,33 +163,52 @@ def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 BACKFILL_SCHEMA = "correlationId STRING, id STRING, monthly BOOLEAN"
 
-# Scope under which every prediction is also listed, for requests of everyone
-# (a text no user handle can hold).
-ALL_SCOPE = "\u0000all"
+# Requests for everyone are replicated over this many slices of the predictions,
+# so that no single task joins them with every prediction.
+ALL_SLICES = 64
+
+
+def _is_everyone(user) -> F.Column:
+    return user.isNull() | (user == F.lit("all"))
+
+
+def serve_backfill_requests(requests: DataFrame, predictions: DataFrame, slices: int = ALL_SLICES) -> DataFrame:
+    """(correlationId, id, monthly) for every request: its user's predictions, or everyone's.
+
+    A request for one user is an equi-join on the user.  A request for
+    everyone needs every prediction; the predictions are cut into ``slices``
+    by a hash of their id and each such request is repeated once per slice,
+    so the work is spread over ``slices`` tasks and the predictions are
+    neither copied nor gathered in one place.
+    """
+    req = requests.select("correlationId", F.col("user").alias("user_id"))
+    one = req.where(~_is_everyone(F.col("user_id"))).join(predictions, "user_id")
+    everyone = (req.where(_is_everyone(F.col("user_id")))
+                .select("correlationId", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice")))
+    sliced = predictions.withColumn("_slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+    allr = everyone.join(sliced, "_slice")
+    cols = ["correlationId", "id", (F.col("occurs_monthly") == 1).alias("monthly")]
+    return one.select(*cols).unionByName(allr.select(*cols))
 
 
 def start_backfill_stream(spark: SparkSession, source: str, predictions: DataFrame, paths: StreamPaths,
                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Serves batch-prediction requests: each gets the predictions of its user, or of everyone.
 
-    ``predictions`` (id, user_id, occurs_monthly) covers all users.  Each
-    prediction is listed under its user and under 'all', so a request finds
-    its rows with an equi-join on that scope.
+    ``predictions`` (id, user_id, occurs_monthly) covers all users and is
+    computed once; each micro-batch only joins its requests with it.
     """
-    scoped = predictions.select(
-        F.explode(F.array(F.col("user_id"), F.lit(ALL_SCOPE))).alias("_scope"), "id", "occurs_monthly")
     stream = table_stream(spark, source, BATCH_REQUEST_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        req = batch.select("correlationId", F.when(F.col("user").isNull() | (F.col("user") == "all"),
-                                                    F.lit(ALL_SCOPE)).otherwise(F.col("user")).alias("_scope"))
-        out = req.join(scoped, "_scope").select(
-            "correlationId", "id", (F.col("occurs_monthly") == 1).alias("monthly")).persist()
-        _write_batch(out, paths, "results", batch_id)
-        events = out.select(F.col("id").alias("key"), flags.update_message(
-            F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value"))
-        _write_batch(events, paths, "events", batch_id)
-        out.unpersist()
+        out = serve_backfill_requests(batch, predictions).persist()
+        try:
+            _write_batch(out, paths, "results", batch_id)
+            events = out.select(F.col("id").alias("key"), flags.update_message(
+                F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value"))
+            _write_batch(events, paths, "events", batch_id)
+        finally:
+            out.unpersist()
 
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
