@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions import dates
-from recurra.operators import history, stats
+from recurra.operators import history, series, stats
 from recurra.schema import CONFORMED_COLUMNS, HISTORY_START
 from recurra.session import new_work_dir
 from recurra.sources import sinks
@@ -125,3 +125,8 @@ def approx_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlabelled_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return stats.unlabelled_backlog(history.usable(expense_history(spark, folder)))
+
+
+def recurring_series(spark: SparkSession, folder: str, min_months: int = series.MIN_MONTHS) -> DataFrame:
+    """Runs of consecutive months in which a (user, category, amount) key has a payment."""
+    return series.recurring_series(history.usable(expense_history(spark, folder)), min_months)
