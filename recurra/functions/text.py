@@ -33,9 +33,37 @@ def words(c: Column | str) -> Column:
 
 def tokens(c: Column | str) -> Column:
     """Distinct words sorted by code point; empty for null or empty text."""
-    return F.array_sort(F.array_distinct(words(c)))
+    return F.sort_array(F.array_distinct(words(c)))
 
 
 def shared_words(a: Column | str, b: Column | str) -> Column:
     """Number of distinct words two token arrays have in common."""
     return F.size(F.array_intersect(_col(a), _col(b)))
+
+
+def sorted_words(c: Column | str) -> Column:
+    """Every word occurrence, sorted by code point (repeats kept)."""
+    return F.sort_array(words(c))
+
+
+def run_starts(sorted_col: str) -> Column:
+    """1-based positions in a column of sorted words where a run of equal words starts."""
+    s = F.col(sorted_col)
+    n = F.size(s)
+    return F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: (i <= n) & (
+        (i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, F.greatest(i - 1, F.lit(1))))))
+
+
+def word_runs(sorted_col: str, starts_col: str) -> Column:
+    """Distinct words with their number of occurrences: array<struct<token, n>>.
+
+    ``sorted_col`` holds the sorted words and ``starts_col`` their run starts
+    (``run_starts``); each run becomes one entry, so a long note costs one
+    sort, not a comparison of every word with every other.  Both inputs must
+    be columns, since a lambda re-evaluates the expressions it refers to for
+    every element.
+    """
+    s, b = F.col(sorted_col), F.col(starts_col)
+    return F.transform(b, lambda x, j: F.struct(
+        F.try_element_at(s, x).alias("token"),
+        (F.coalesce(F.try_element_at(b, j + 2), F.size(s) + 1) - x).alias("n")))

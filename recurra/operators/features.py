@@ -67,7 +67,7 @@ def day_histograms(stored: DataFrame) -> DataFrame:
     per_day = keyed(stored).groupBy(*MATCH_KEY, "month_idx", "day").agg(F.count(F.lit(1)).alias("cnt"))
     return per_day.groupBy(*MATCH_KEY, "month_idx").agg(
         F.sum("cnt").alias("n"),
-        F.array_sort(F.collect_list(F.struct("day", "cnt"))).alias("hist"))
+        F.sort_array(F.collect_list(F.struct("day", "cnt"))).alias("hist"))
 
 
 def word_table(stored: DataFrame, unlabelled_ids: bool = True) -> DataFrame:

@@ -24,14 +24,14 @@ def vocabulary(history: DataFrame) -> DataFrame:
 def term_counts(history: DataFrame) -> DataFrame:
     """Per word: rows containing it and total occurrences, without per-row identifiers.
 
-    Each row contributes its distinct words once to ``rows`` and every word
-    occurrence to ``occurrences``; both are plain sums of per-row values.
+    Each row becomes its distinct words with their occurrence counts (one sort
+    per row), and the counts are summed per word with partial aggregation.
     """
-    per_row = history.select(text.words("description").alias("_w"))
-    per_row = per_row.select(F.explode(F.array_distinct("_w")).alias("token"), "_w")
-    return per_row.groupBy("token").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.size(F.filter("_w", lambda x: x == F.col("token")))).cast("bigint").alias("occurrences"))
+    freq = (history.select(text.sorted_words("description").alias("_s"))
+            .select("_s", text.run_starts("_s").alias("_b"))
+            .select(F.inline(text.word_runs("_s", "_b"))))
+    return freq.groupBy("token").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("n").cast("bigint").alias("occurrences"))
 
 
 def distinct_months(usable_rows: DataFrame) -> DataFrame:

@@ -110,3 +110,22 @@ def test_shared_words(spark):
     df = spark.createDataFrame([(["a", "b", "c"], ["c", "b", "z"])], "x ARRAY<STRING>, y ARRAY<STRING>")
     assert df.select(text.shared_words("x", "y")).first()[0] == 2
     assert df.select(F.size(text.words(F.lit("gym gym GYM")))).first()[0] == 3
+
+
+def test_word_runs_count_every_occurrence(spark):
+    import random
+    import re
+    from collections import Counter
+    from recurra.functions import text
+    random.seed(7)
+    # Made-up notes: a long one with many repeats, a punctuation-only one, an empty and a null one.
+    long_note = " ".join(random.choice(["Affitto", "casa", "rata.mutuo", "ok", "x", "caffè"]) for _ in range(3000))
+    rows = [(long_note,), ("C.D.",), ("",), (None,), ("Rata rata RATA 50m² 50m²",)]
+    df = spark.createDataFrame(rows, "description string")
+    got = (df.select(text.sorted_words("description").alias("_s"))
+           .select("_s", text.run_starts("_s").alias("_b"))
+           .select(text.word_runs("_s", "_b").alias("r")).collect())
+    for (d,), r in zip(rows, got):
+        want = Counter(re.findall(r"[^\W]{2,}", (d or "").replace(".", " ").lower()))
+        assert {x["token"]: x["n"] for x in r["r"]} == dict(want)
+        assert [x["token"] for x in r["r"]] == sorted(want)
