@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the history and feature queries.
+"""DuckDB SQL stating the results of the history and feature queries.
 
 These texts state the results by brute force (every target against every row
 of its earlier months, correlated EXISTS for sesm) so that the Spark plans,

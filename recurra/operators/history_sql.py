@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the history, selection and descriptive queries.
+"""DuckDB SQL stating the results of the history, selection and descriptive queries.
 
 Each text reads views named after the tables (``expense_history`` ...).
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the model, metric and prediction queries.
+"""DuckDB SQL stating the results of the model, metric and prediction queries.
 
 The fixed model is read from the ``model_terms`` view: margin = intercept +
 sum(weight * flag), predicted 1 when the margin is strictly above 0.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for recurring series, written as a correlated count instead of a window."""
+"""DuckDB SQL stating the recurring series, written with correlated subqueries instead of a window."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the API-answer and upsert queries, using DuckDB's JSON functions."""
+"""DuckDB SQL stating the results of the API-answer and upsert queries, using DuckDB's JSON functions."""
 
 from __future__ import annotations
 

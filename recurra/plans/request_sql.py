@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the single-expense request queries.
+"""DuckDB SQL stating the results of the single-expense request queries.
 
 Each distinct accepted request is compared, by brute force, with every stored
 row (any valid date) that does not carry the request's id.
