@@ -77,9 +77,20 @@ def since(conformed: DataFrame, start: str = HISTORY_START) -> DataFrame:
     return conformed.where(F.col("date") >= F.to_date(F.lit(start), "yyyyMMdd"))
 
 
+def stored_on_or_after(history: DataFrame, start: str) -> DataFrame:
+    """Stored rows whose date text is not below ``start`` (yyyyMMdd), as a pushed-down scan filter.
+
+    For text of eight digits, string order is date order, so every valid date
+    on or after ``start`` passes; rows it drops are earlier or badly dated and
+    would be set aside anyway.  Parquet skips row groups whose date range lies
+    before ``start``.
+    """
+    return history.where(F.col("date") >= F.lit(start))
+
+
 def usable(history: DataFrame, start: str = HISTORY_START, keep_raw: bool = False) -> DataFrame:
     """The rows the feature build walks through: conformed and dated from ``start`` on."""
-    return since(conform(history, keep_raw), start)
+    return since(conform(stored_on_or_after(history, start), keep_raw), start)
 
 
 def for_user(conformed: DataFrame, user: str | None) -> DataFrame:
@@ -91,7 +102,7 @@ def for_user(conformed: DataFrame, user: str | None) -> DataFrame:
 
 def expense_source(history: DataFrame, user: str = "all", start: str = HISTORY_START) -> DataFrame:
     """History of one user, or of all users, from ``start`` onwards."""
-    return for_user(since(conform(history), start), user)
+    return for_user(since(conform(stored_on_or_after(history, start)), start), user)
 
 
 def lookback(history: DataFrame, user: str, anchor: str, months: int = 4) -> DataFrame:
