@@ -25,7 +25,8 @@ No step pairs the rows of one key with each other.  A key may hold a third of
 all rows (a shared family account paying the same amount every day), so the
 plan only ever joins a target with aggregates of bounded size:
 
-* a day histogram per (key, month): at most 31 (day, count) entries, giving
+* a day histogram per (key, month), built with 31 fixed day counters (at most
+  31 (day, count) entries), giving
   ``n``, ``sacd`` and ``sacd3``;
 * per (key, month, word): row counts (for ``sesm``) and the classes
   ``(id, words, count)`` of the four smallest ids containing the word.
@@ -63,11 +64,16 @@ def keyed(df: DataFrame) -> DataFrame:
 
 
 def day_histograms(stored: DataFrame) -> DataFrame:
-    """Per (key, month): ``n`` and ``hist``, the sorted (day, rows) entries (at most 31)."""
-    per_day = keyed(stored).groupBy(*MATCH_KEY, "month_idx", "day").agg(F.count(F.lit(1)).alias("cnt"))
-    return per_day.groupBy(*MATCH_KEY, "month_idx").agg(
-        F.sum("cnt").alias("n"),
-        F.sort_array(F.collect_list(F.struct("day", "cnt"))).alias("hist"))
+    """Per (key, month): ``n`` and ``hist``, the (day, rows) entries of the days used, by day.
+
+    One aggregation with a fixed buffer of 31 day counters: Spark combines
+    it partially before the shuffle, so a key with many payments in a month
+    sends one row per task, and no list of rows is ever gathered.
+    """
+    counters = [F.count_if(F.col("day") == d).alias(f"_d{d}") for d in range(1, 32)]
+    per_month = keyed(stored).groupBy(*MATCH_KEY, "month_idx").agg(F.count(F.lit(1)).alias("n"), *counters)
+    entries = F.array(*[F.struct(F.lit(d).alias("day"), F.col(f"_d{d}").alias("cnt")) for d in range(1, 32)])
+    return per_month.select(*MATCH_KEY, "month_idx", "n", F.filter(entries, lambda e: e["cnt"] > 0).alias("hist"))
 
 
 def word_table(stored: DataFrame, unlabelled_ids: bool = True) -> DataFrame:
