@@ -25,8 +25,7 @@ No step pairs the rows of one key with each other.  A key may hold a third of
 all rows (a shared family account paying the same amount every day), so the
 plan only ever joins a target with aggregates of bounded size:
 
-* a day histogram per (key, month), built with 31 fixed day counters (at most
-  31 (day, count) entries), giving
+* a day histogram per (key, month), built from 31 fixed day counters, giving
   ``n``, ``sacd`` and ``sacd3``;
 * per (key, month, word): row counts (for ``sesm``) and the classes
   ``(id, words, count)`` of the four smallest ids containing the word.
