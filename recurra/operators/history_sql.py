@@ -37,11 +37,14 @@ SELECT c.* FROM ({CONFORMED_HISTORY_SQL}) c, ({_LATEST}) a
 WHERE c.year_month = CAST(strftime(date_trunc('month', a.l.date) - INTERVAL 1 MONTH, '%Y%m') AS INTEGER)
 """
 
-APPEND_EXPENSES_SQL = """
+APPEND_EXPENSES_SQL = f"""
 SELECT id, amount, category, date, description, monthly, "yearMonth", "user" FROM expense_history
 UNION ALL
-SELECT 'sample-expense-0001', 39.9, 'PALESTRA', '20240115', 'Quota mensile palestra', NULL, 202401,
-       'sample.user@example.org'
+SELECT l.id || '-next', l.amount, l.category, strftime(l.date + INTERVAL 1 MONTH, '%Y%m%d'), l.description,
+       NULL, CAST(strftime(l.date + INTERVAL 1 MONTH, '%Y%m') AS INTEGER), l.user_id
+FROM (SELECT * FROM ({CONFORMED_HISTORY_SQL}) c
+      ORDER BY date DESC NULLS LAST, id DESC NULLS LAST, user_id DESC NULLS LAST, amount DESC NULLS LAST,
+               category DESC NULLS LAST, description DESC NULLS LAST LIMIT 1) l
 """
 
 DESCRIPTION_TOKENS_SQL = f"""

@@ -69,15 +69,33 @@ def month_slice(spark: SparkSession, folder: str, anchor: str | None = None, off
     return c.join(F.broadcast(a), c["year_month"] == a["_ym"]).select(*CONFORMED_COLUMNS)
 
 
-# A sample expense appended by default: a new gym payment to be classified.
-SAMPLE_EXPENSE = dict(expense_id="sample-expense-0001", user="sample.user@example.org", amount=39.9,
-                      category="PALESTRA", description="Quota mensile palestra", date="20240115")
+def next_month_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest conformed expense submitted again one month later under a new id.
+
+    This is what a single prediction usually receives (next month's payment
+    of a stored series), derived from the history by one aggregation.
+    """
+    c = history.conform(expense_history(spark, folder))
+    latest = c.agg(F.max(F.struct("date", "id", "user_id", "amount", "category", "description")).alias("_l"))
+    d = F.add_months(F.col("_l.date"), 1)
+    return latest.where(F.col("_l").isNotNull()).select(
+        F.concat(F.col("_l.id"), F.lit("-next")).alias("id"), F.col("_l.amount").alias("amount"),
+        F.col("_l.category").alias("category"), F.date_format(d, "yyyyMMdd").alias("date"),
+        F.col("_l.description").alias("description"), F.lit(None).cast("boolean").alias("monthly"),
+        dates.year_month(d).cast("int").alias("yearMonth"), F.col("_l.user_id").alias("user"))
 
 
 def append_expenses(spark: SparkSession, folder: str, **expense) -> DataFrame:
-    """History plus one unlabelled expense; duplicates are not removed."""
-    params = {**SAMPLE_EXPENSE, **expense}
-    return history.append_expense(expense_history(spark, folder), **params)
+    """History plus one unlabelled expense; duplicates are not removed.
+
+    ``expense`` gives the new expense's fields (expense_id, user, amount,
+    category, description, date); without them the next month's copy of the
+    latest stored expense is appended.
+    """
+    h = expense_history(spark, folder)
+    if expense:
+        return history.append_expense(h, **expense)
+    return history.typed_history(h).unionByName(next_month_copy(spark, folder))
 
 
 def duplicate_expenses(spark: SparkSession, folder: str) -> DataFrame:
