@@ -1,9 +1,9 @@
 """Splitting, fitting and cross-validating the classifier on labelled feature rows.
 
-The classifier of the original service is a network with identity
-activations, which collapses to one affine map followed by a logistic output:
-a regularised logistic regression.  Spark ML's ``LogisticRegression`` is used
-with the L2 penalty scaled the same way (penalty / mini-batch of 200).
+The classifier is specified as a network with identity activations, which
+collapses to one affine map followed by a logistic output: a regularised
+logistic regression.  Spark ML's ``LogisticRegression`` is used with the L2
+penalty scaled the way a mini-batch solver applies it (penalty / 200 rows).
 
 Scale: feature rows repeat heavily (35 binary flags), so every fit runs on
 distinct (flags, label) patterns weighted by their row counts.  Identical rows
@@ -28,7 +28,7 @@ from recurra.schema import FEATURE_NAMES
 
 SEED = 100
 TEST_FRACTION = 0.2
-# The original network's settings: hidden layers (5, 5), L2 penalty 0.1, 1,000 iterations.
+# The specified network: hidden layers (5, 5), L2 penalty 0.1, 1,000 iterations.
 HIDDEN_LAYERS = (5, 5)
 L2_PENALTY = 0.1
 MAX_ITER = 1000
@@ -37,7 +37,7 @@ GRID_LAYERS = [(5, 5), (9, 9)]
 GRID_L2 = [0.01, 0.1]
 GRID_MAX_ITER = 500
 FOLDS = 5
-# The penalty is applied per mini-batch of 200 rows in the original solver.
+# The specified penalty applies per mini-batch of 200 rows.
 MINI_BATCH = 200
 # Order buckets used to rank rows within a label without a single-task window.
 RANK_BUCKETS = 1024
