@@ -52,3 +52,27 @@ def recurring_series(usable_rows: DataFrame, min_months: int = MIN_MONTHS) -> Da
         F.col("rows").cast("bigint").alias("rows"),
         F.col("labelled_recurring").cast("bigint").alias("labelled_recurring"),
         F.col("unlabelled").cast("bigint").alias("unlabelled"))
+
+
+def price_changes(usable_rows: DataFrame) -> DataFrame:
+    """Payments whose amount changed from one month to the next under the same words.
+
+    A series keeps its user, category and description words; the exact-amount
+    match key loses it when the price changes.  Per (user, category, words)
+    and month, rows are reduced to their amount range (partial aggregation,
+    so a busy key sends one row per task); a change is a month with a single
+    amount whose previous calendar month also had a single, different amount.
+    One row per change: user_id, category, tokens, year_month, old_amount,
+    new_amount, rows (rows of the month).
+    """
+    key = ["user_id", "category", "tokens"]
+    per_month = (keyed(usable_rows).where(F.size("tokens") > 0)
+                 .groupBy(*key, "month_idx")
+                 .agg(F.min("amount").alias("lo"), F.max("amount").alias("hi"), F.count(F.lit(1)).alias("rows"))
+                 .where(F.col("lo") == F.col("hi")))
+    prev = per_month.select(*[F.col(c).alias("p_" + c) for c in key],
+                            F.col("month_idx").alias("p_month_idx"), F.col("lo").alias("old_amount"))
+    cond = [per_month[c] == prev["p_" + c] for c in key] + [per_month["month_idx"] - 1 == prev["p_month_idx"]]
+    j = per_month.join(prev, cond).where(F.col("lo") != F.col("old_amount"))
+    return j.select(*[per_month[c] for c in key], month_of_index(per_month["month_idx"]).alias("year_month"),
+                    "old_amount", F.col("lo").alias("new_amount"), F.col("rows").cast("bigint").alias("rows"))

@@ -37,3 +37,19 @@ FROM runs r JOIN km k ON k.user_id = r.user_id AND k.category = r.category AND k
 WHERE r.l - r.f + 1 >= 2
 GROUP BY r.user_id, r.category, r.amount, r.f, r.l
 """
+
+# A month with one amount for (user, category, words) whose previous month had one other amount.
+PRICE_CHANGES_SQL = f"""
+WITH u AS ({USABLE_SQL}),
+m AS (
+  SELECT user_id, category, tokens, month_idx, min(amount) AS lo, max(amount) AS hi, count(*) AS n
+  FROM u WHERE user_id IS NOT NULL AND category IS NOT NULL AND amount IS NOT NULL AND len(tokens) > 0
+  GROUP BY ALL)
+SELECT cur.user_id, cur.category, cur.tokens,
+       CAST((cur.month_idx // 12) * 100 + cur.month_idx % 12 + 1 AS INTEGER) AS year_month,
+       prev.lo AS old_amount, cur.lo AS new_amount, CAST(cur.n AS BIGINT) AS rows
+FROM m cur, m prev
+WHERE cur.lo = cur.hi AND prev.lo = prev.hi AND cur.lo <> prev.lo
+  AND prev.user_id = cur.user_id AND prev.category = cur.category AND prev.tokens = cur.tokens
+  AND prev.month_idx = cur.month_idx - 1
+"""

@@ -148,3 +148,8 @@ def unlabelled_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_series(spark: SparkSession, folder: str, min_months: int = series.MIN_MONTHS) -> DataFrame:
     """Runs of consecutive months in which a (user, category, amount) key has a payment."""
     return series.recurring_series(history.usable(expense_history(spark, folder)), min_months)
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Months where a payment kept its words and category but changed its amount."""
+    return series.price_changes(history.usable(expense_history(spark, folder)))

@@ -64,3 +64,22 @@ def test_single_months_are_not_series_unless_asked(spark):
     usable = history.usable(spark.createDataFrame(ROWS, EXPENSE_SCHEMA))
     got = series.recurring_series(usable, min_months=1).collect()
     assert sorted(tuple(r) for r in got) == brute_force(usable.collect(), 1)
+
+
+def test_price_change_hand_cases(spark):
+    # Made-up rent series: 500 in Jan, 520 in Feb and Mar (one change), a month with two amounts
+    # (no change reported on either side of it) and a gap month.
+    rows = [
+        ("r1", 500.0, "CASA", "20200103", "Affitto casa", None, 202001, "u1"),
+        ("r2", 520.0, "CASA", "20200203", "AFFITTO  casa.", None, 202002, "u1"),
+        ("r3", 520.0, "CASA", "20200303", "Affitto casa", None, 202003, "u1"),
+        ("r4", 530.0, "CASA", "20200403", "Affitto casa", None, 202004, "u1"),
+        ("r5", 10.0, "CASA", "20200410", "Affitto casa", None, 202004, "u1"),
+        ("r6", 540.0, "CASA", "20200503", "Affitto casa", None, 202005, "u1"),
+        ("r7", 560.0, "CASA", "20200703", "Affitto casa", None, 202007, "u1"),
+        ("s1", 9.0, "SVAGO", "20200103", "", None, 202001, "u1"),
+        ("s2", 8.0, "SVAGO", "20200203", "", None, 202002, "u1"),
+    ]
+    usable = history.usable(spark.createDataFrame(rows, EXPENSE_SCHEMA))
+    got = [tuple(r) for r in series.price_changes(usable).collect()]
+    assert got == [("u1", "CASA", ["affitto", "casa"], 202002, 500.0, 520.0, 1)]
