@@ -185,8 +185,9 @@ def grid_search(rows: DataFrame, seed: int = SEED) -> tuple[list[dict], Pipeline
         grid = ParamGridBuilder().addGrid(lr.regParam, [l2 / MINI_BATCH for l2 in GRID_L2]).build()
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                       metricName="accuracy", weightCol="weight")
+        # The folds' fits are independent small jobs; run them side by side.
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                            numFolds=FOLDS, foldCol="fold", seed=seed)
+                            numFolds=FOLDS, foldCol="fold", seed=seed, parallelism=FOLDS)
         cv_model = cv.fit(data)
         acc = dict(zip(GRID_L2, cv_model.avgMetrics))
     finally:
