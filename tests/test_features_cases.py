@@ -122,3 +122,20 @@ def test_hot_key_candidate_cap_is_exact(spark):
     u = history.usable(spark.createDataFrame(rows, EXPENSE_SCHEMA))
     r = features.build_features(u, training=True).where("id = 'e0'").collect()[0]
     assert (r["sacsw1_m1"], r["sacsw2_m1"], r["sacsw3m_m1"], r["sac2m_m1"]) == (0, 0, 1, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_flag_laws_on_stored_history(spark, scale):
+    # At most one count flag per lag, sacd and sacd3 exclusive, every flag 0 or 1.
+    from pyspark.sql import functions as F
+    from recurra.plans import feature_jobs
+    from recurra.schema import FEATURE_NAMES
+    from tests.conftest import folder
+    f = feature_jobs.features_training(spark, folder(scale))
+    bad = F.lit(False)
+    for k in range(1, 5):
+        counts = sum(F.col(f"{n}_m{k}") for n in ["sacsw1", "sacsw2", "sacsw3m", "sac1", "sac2m"])
+        bad = bad | (counts > 1) | ((F.col(f"sacd_m{k}") + F.col(f"sacd3_m{k}")) > 1)
+    for n in FEATURE_NAMES:
+        bad = bad | ~F.col(n).isin(0, 1)
+    assert f.where(bad).count() == 0
