@@ -49,12 +49,11 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         head["b"] = [mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets]
         keys = np.concatenate(sets)
         rows = np.repeat(np.arange(len(sets), dtype=np.uint64), head["n"])
-        return head["id"][rows], rows, keys, head.tobytes()
+        return {"places": rows, "keys": keys}, head.tobytes()
 
     def finish(found: dict[str, np.ndarray], head: bytes) -> pa.Table:
-        # Places are row numbers here, so rows that repeat an id stay apart.
         docs = np.frombuffer(head, _HEAD)
-        by = np.lexsort((found["keys"], found["counts"], found["places"]))
+        by = np.lexsort((found["keys"], found["commonness"], found["places"]))
         keys, rows = found["keys"][by].view(np.int64), found["places"][by].astype(np.int64)
         cuts = np.searchsorted(rows, np.arange(len(docs) + 1))
         rare: list = [None] * len(docs)
@@ -148,18 +147,19 @@ def _multiply(percent: int):
     return run
 
 
-def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _block_pairs(members: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Copy each document to the pairs of blocks that it belongs to.
 
     Blocks are slices of a band of set sizes. Bands are as wide as the threshold allows two similar
     sets to differ, so that a band only meets itself and the next one.
     """
     step = math.log(100 / percent) if percent < 100 else 1.0
-    sized = members.withColumn("band", F.floor(F.log("n") / step + 1e-9))
-    sums = sized.groupBy("cluster").agg(F.sum(F.length("shared") / 8).alias("total"))
+    sized = members.select("doc_id", "set_a", F.floor(F.log("n") / step + 1e-9).alias("band"),
+                           (F.length("shared") / 8).alias("size")).join(clusters, "doc_id")
+    sums = sized.groupBy("cluster").agg(F.sum("size").alias("total"))
     small = F.col("total") <= BLOCK_ENTRIES
     sized = sized.join(sums, "cluster").withColumn("band", F.when(small, 0).otherwise(F.col("band")))
-    bands = sized.groupBy("cluster", "band").agg(F.ceil(F.sum(F.length("shared") / 8) / BLOCK_ENTRIES).cast("int").alias("slices"))
+    bands = sized.groupBy("cluster", "band").agg(F.ceil(F.sum("size") / BLOCK_ENTRIES).cast("int").alias("slices"))
     around = bands.select("cluster", (F.col("band") - 1).alias("band"), F.col("slices").alias("above"))
     below = bands.select("cluster", (F.col("band") + 1).alias("band"), F.col("slices").alias("under"))
     bands = bands.join(around, ["cluster", "band"], "left").join(below, ["cluster", "band"], "left")
@@ -170,9 +170,9 @@ def _block_pairs(members: DataFrame, percent: int) -> DataFrame:
     up = every.format("above", pair.format(0, "slice", 1, "k", 0))
     down = every.format("under", pair.format(-1, "k", 0, "slice", 1))
     places = F.expr(f"concat({own}, if(above is null, array(), {up}), if(under is null, array(), {down}))")
-    return sized.select("cluster", "doc_id", "n", "copies", "shared", F.explode(places).alias("p")).select(
-        F.xxhash64("cluster", "p.lower", "p.i", "p.upper", "p.j").alias("pair"), F.col("p.side").alias("side"),
-        "doc_id", "n", "copies", "shared")
+    places = sized.select("cluster", "doc_id", "set_a", F.explode(places).alias("p")).select(
+        F.xxhash64("cluster", "p.lower", "p.i", "p.upper", "p.j").alias("pair"), F.col("p.side").alias("side"), "doc_id", "set_a")
+    return places.join(members.select("doc_id", "set_a", "n", "copies", "shared"), ["doc_id", "set_a"]).drop("set_a")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -192,13 +192,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     classes = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     members = sets.where("shared is not null").join(classes, ["set_a", "set_b"]).where("doc_id = first_id").dropDuplicates(
-        ["doc_id", "set_a", "set_b"]).select("doc_id", F.col("n_shingles").alias("n"), "copies", "rare", "shared")
+        ["doc_id", "set_a", "set_b"]).select("doc_id", "set_a", F.col("n_shingles").alias("n"), "copies", "rare", "shared")
     members = stored(members, "ngram-members")
     rare = members.select("doc_id", F.explode("rare").alias("key"))
     hubs = rare.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = components(rare.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     near = near.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    pairs = _block_pairs(members.drop("rare").join(near, "doc_id"), percent)
+    pairs = _block_pairs(members, near, percent)
     pairs = pairs.repartition("pair").sortWithinPartitions("pair")
     links = stored(pairs.mapInArrow(_multiply(percent), "a long, b long, links long"), "ngram-links")
     groups = components(links.select("a", "b")).select(F.col("node").alias("first_id"), F.col("component").alias("root"))

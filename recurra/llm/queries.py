@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.bpe import encode_texts
@@ -12,6 +12,7 @@ from recurra.llm.decontamination import contaminated
 from recurra.llm.ngram_join import similar_documents
 from recurra.llm.substring_dedup import repeated_passages
 from recurra.llm.tables import table
+from recurra.llm.toxicity import Lexicon, learn_lexicon, toxicity
 
 #: The vocabulary that documents are encoded with, in the folder that TOKENIZER_DIR names.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -40,3 +41,21 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's encoding and of the text decoded from it."""
     docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     return encode_texts(docs, tokenizer_file(WORD_VOCABULARY), keep_ids=False)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from learning: a fifth of them, by the checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_lexicon(spark: SparkSession, folder: str, docs: DataFrame) -> Lexicon:
+    """A toxicity lexicon learned from the labelled documents that aren't held out."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
+    return learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether it could have been learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity(docs, document_lexicon(spark, folder, docs))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from recurra.llm.tables import slices
 
 #: Keys that one task sorts at once, about.
-BLOCK_KEYS = 2_000_000
+BLOCK_KEYS = 1_000_000
 
-_ENTRY = {"ids": np.int64, "places": np.uint64, "keys": np.uint64}
-_FOUND = _ENTRY | {"counts": np.uint32, "first_ids": np.int64, "first_places": np.uint64}
+_KINDS = {"ids": np.int64, "places": np.uint64, "keys": np.uint64, "commonness": np.uint8, "first_ids": np.int64}
 
 
 def _schema(arrays: dict, group: str) -> str:
@@ -51,65 +50,65 @@ def block_count(rows: DataFrame, column: str, bytes_per_key: float) -> int:
 
 
 def repeated_keys(rows: DataFrame, column: str, blocks: int,
-                  keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, bytes]],
-                  finish: Callable[[dict[str, np.ndarray], bytes], pa.Table], schema: str) -> DataFrame:
+                  keys_of: Callable[[pa.RecordBatch], tuple[dict[str, np.ndarray], bytes]],
+                  finish: Callable[[dict[str, np.ndarray], bytes], pa.Table], schema: str, with_ids: bool = False) -> DataFrame:
     """Give each piece of the input its keys that occur at least twice, and what `finish` makes of them.
 
-    `keys_of` takes a piece of the rows and returns, for each key, the row's id, the key's place in
-    the row and the key; and bytes with whatever `finish` needs about the whole piece. `finish` gets
-    the repeated keys sorted by id and place, with the number of occurrences and the id and place of
-    the first one (smallest id, then place), and those bytes.
+    `keys_of` takes a piece of the rows and returns the `keys` with the `places` they have in the
+    piece and, if wanted, the `ids` of their rows; and bytes with whatever `finish` needs about the
+    whole piece. `finish` gets those bytes and the repeated keys. With ids, these are sorted by id
+    and place and have `first_ids`, the smallest id with that key. Without, they are sorted by place
+    and have `commonness`, which grows with the number of occurrences (its logarithm, rounded).
     """
+    entry = {k: _KINDS[k] for k in (("ids", "places", "keys") if with_ids else ("places", "keys"))}
+    answer = entry | {k: _KINDS[k] for k in (("first_ids",) if with_ids else ("commonness",))}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for n, piece in enumerate(slices(batches, column)):
-            ids, places, keys, head = keys_of(piece)
+            own, head = keys_of(piece)
+            keys = own["keys"]
             block = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(block.astype(np.uint16) if blocks < 1 << 16 else block, kind="stable")
-            entry = {"ids": ids[order], "places": places[order], "keys": keys[order]}
+            own = {k: v[order] for k, v in own.items()}
             cuts = np.searchsorted(block[order], np.arange(blocks + 1))
             home = (task + n) % blocks  # the block that passes on what concerns the whole piece
-            yield _batch([_row({k: v[a:b] for k, v in entry.items()}, _ENTRY, i, task + n, head if i == home else None)
-                          for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or i == home], _ENTRY, "block")
+            yield _batch([_row({k: v[a:b] for k, v in own.items()}, entry, i, task + n, head if i == home else None)
+                          for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or i == home], entry, "block")
 
     def find(table: pa.Table) -> pa.Table:
-        x = unpack(table, _ENTRY)
+        x = unpack(table, entry)
         senders = table.column("other").to_numpy()
         sizes = np.array([len(v.as_buffer()) // 8 for v in table.column("keys")], dtype=np.int64)
-        sender = np.repeat(np.arange(len(sizes)), sizes)
         order = np.argsort(x["keys"], kind="stable")
         keys = x["keys"][order]
-        fresh = np.concatenate(([True], keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, bool)
-        starts = np.flatnonzero(fresh)
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
         counts = np.diff(np.append(starts, len(keys)))
         order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-        run = np.repeat(np.arange(len(counts)), counts)
-        ids, places = x["ids"][order], x["places"][order]
-        by = np.lexsort((places, ids, run))
-        first = by[np.cumsum(counts) - counts]
-        found = {"ids": ids, "places": places, "keys": x["keys"][order], "counts": counts[run],
-                 "first_ids": ids[first][run], "first_places": places[first][run]}
-        back = np.argsort(sender[order], kind="stable")
-        found = {k: v[back] for k, v in found.items()}
-        cuts = np.searchsorted(sender[order][back], np.arange(len(sizes) + 1))
+        if with_ids:
+            first = np.minimum.reduceat(x["ids"][order], np.cumsum(counts) - counts) if len(order) else order
+            more = {"first_ids": np.repeat(first, counts)}
+        else:
+            more = {"commonness": np.repeat(np.minimum(255, 8 * np.log2(counts)).astype(np.uint8), counts)}
+        back = np.argsort(order)
+        order = order[back]
+        found = {k: v[order] for k, v in x.items()} | {k: v[back] for k, v in more.items()}
+        cuts = np.searchsorted(order, np.append(0, np.cumsum(sizes)))
         heads = table.column("head").to_pylist()
-        out = [_row({k: v[a:b] for k, v in found.items()}, _FOUND, int(senders[i]), 0, heads[i])
+        out = [_row({k: v[a:b] for k, v in found.items()}, answer, int(senders[i]), 0, heads[i])
                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or heads[i] is not None]
         if not out:
-            return pa.table({f: pa.array([], t) for f, t in _found_types().items()})
-        return pa.Table.from_batches([_batch(out, _FOUND, "piece")])
+            return pa.table({k: pa.array([], pa.binary()) for k in ("head", *answer)} | {k: pa.array([], pa.int64()) for k in ("piece", "other")}).select(
+                ["piece", "other", "head", *answer])
+        return pa.Table.from_batches([_batch(out, answer, "piece")])
 
     def gather(table: pa.Table) -> pa.Table:
-        x = unpack(table, _FOUND)
-        order = np.lexsort((x["places"], x["ids"]))
+        x = unpack(table, answer)
+        order = np.lexsort((x["places"], x["ids"])) if with_ids else np.argsort(x["places"], kind="stable")
         head = next(v for v in table.column("head").to_pylist() if v is not None)
         return finish({k: v[order] for k, v in x.items()}, head)
 
-    packed = rows.mapInArrow(pack, _schema(_ENTRY, "block"))
-    found = packed.groupBy("block").applyInArrow(find, _schema(_FOUND, "piece"))
+    packed = rows.mapInArrow(pack, _schema(entry, "block"))
+    found = packed.groupBy("block").applyInArrow(find, _schema(answer, "piece"))
     return found.groupBy("piece").applyInArrow(gather, schema)
 
-
-def _found_types() -> dict[str, pa.DataType]:
-    return {"piece": pa.int64(), "other": pa.int64(), "head": pa.binary(), **{k: pa.binary() for k in _FOUND}}

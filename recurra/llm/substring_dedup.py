@@ -73,7 +73,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
         ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
         place = (at - first[row]) << _LENGTH_BITS | length
         keys = piece.column("text_key").to_numpy(zero_copy_only=False)
-        return ids[row], place, digest, np.stack([ids, keys]).astype(np.int64).tobytes()
+        return {"ids": ids[row], "places": place.astype(np.uint64), "keys": digest}, np.stack([ids, keys]).astype(np.int64).tobytes()
 
     def finish(found: dict[str, np.ndarray], head: bytes) -> pa.Table:
         ids, keys = np.frombuffer(head, np.int64).reshape(2, -1)
@@ -97,7 +97,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).where("doc_id is not null")
     return repeated_keys(docs, "text", block_count(docs, "text", 30), keys_of, finish,
-                         "doc_id long, text_key long, first_word long, n_words long, source_id long")
+                         "doc_id long, text_key long, first_word long, n_words long, source_id long", with_ids=True)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

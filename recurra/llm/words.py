@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once. Longer texts are cut between words, so memory doesn't grow with them.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_PRIME), -1, 1 << 64))
