@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from recurra.llm.bpe import encode_texts
 from recurra.llm.decontamination import contaminated
+from recurra.llm.labelled_pages import labelled_pages
+from recurra.llm.main_text import main_texts, train
 from recurra.llm.ngram_join import similar_documents
 from recurra.llm.substring_dedup import repeated_passages
-from recurra.llm.tables import table
+from recurra.llm.tables import stored, table
 from recurra.llm.toxicity import Lexicon, learn_lexicon, toxicity
+from recurra.llm.vector_search import exact_top_k
+from recurra.llm.warc import assemble_captures, read_archives, write_archives
+from recurra.session import new_work_dir
 
 #: The vocabulary that documents are encoded with, in the folder that TOKENIZER_DIR names.
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -59,3 +64,27 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity(docs, document_lexicon(spark, folder, docs))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, notices, adverts, comments and the like."""
+    return main_texts(table(spark, folder, "pages"), train(labelled_pages())).select("page_id", "url", "text", "n_chars")
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives and read back, equal payloads stored once."""
+    path = new_work_dir(spark, "archives")
+    write_archives(table(spark, folder, "pages"), path)
+    captures = stored(assemble_captures(read_archives(spark, path, with_payload=False)), "captures").select(
+        "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "response")
+    originals = captures.select(F.col("capture_id").alias("original"), F.col("page_id").alias("refers_to"))
+    return captures.join(originals, F.col("response.refers_to") == F.col("original"), "left").select(
+        "page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"), "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 with the largest inner products, in steps of 1/64 a component."""
+    sound = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = table(spark, folder, "embeddings").where(sound).select(
+        "vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector"))
+    return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"))
