@@ -55,22 +55,21 @@ def _side(r: random.Random, kind: str) -> str:
     return _wrapped(r, shapes, names, out)
 
 
-def _main(r: random.Random) -> str:
+def _main(r: random.Random, first: bool = True) -> str:
     shapes = ("<p {m}>{t}</p>",) * 8 + (
         "<h2 {m}>{t}</h2>", "<p {m}><b>{t}<br>", "<blockquote {m}><p>{t}</p></blockquote>", "<ul {m}><li>{t}</li><li>more</li></ul>", "<pre {m}>{t}</pre>",
         "<table {m}><tr><td>{t}</td><td>1</td></tr></table>", "<p {m}><a href='/y'>{t}</a></p>", "<div {m}>{t}</div>", "<figure {m}><figcaption>{t}</figcaption></figure>")
-    out = f"<h1 {MARK}>{_text(r, 12)}</h1>" if r.random() < 0.8 else ""
-    return out + "".join(r.choice(shapes).format(m=MARK, t=_text(r, r.choice((3, 30, 120)))) for _ in range(r.randrange(1, 12)))
+    out = f"<h1 {MARK}>{_text(r, 12)}</h1>" if first and r.random() < 0.8 else ""
+    return out + "".join(r.choice(shapes).format(m=MARK, t=_text(r, r.choice((3, 30, 120)))) for _ in range(r.randrange(1, 10)))
 
 
-def labelled_pages(n: int = 600, seed: int = 1) -> Iterator[str]:
+def labelled_pages(n: int = 500, seed: int = 1) -> Iterator[str]:
     """Pages in which elements with the attribute MARK hold the main text, and nothing else does."""
     r = random.Random(seed)
     for _ in range(n):
         pick = lambda kinds, share: "".join(_side(r, k) for k in kinds if r.random() < share)
-        parts = [_main(r) for _ in range(r.choice((1, 1, 2)))]
         shape, name = r.choice(MAIN), r.choice(MAIN_NAMES)
-        main = pick(INSIDE, 0.25).join(parts)
+        main = _main(r) + "".join(pick(INSIDE, 0.4) + _main(r, False) for _ in range(r.choice((0, 0, 1, 2, 3))))
         body = pick(BEFORE, 0.5) + _wrapped(r, (shape,), (name,), main + pick(("comments", "share"), 0.15)) + pick(AFTER, 0.5)
         if r.random() < 0.4:
             body = _wrapped(r, ("<div class='{0}'>", "<div id='{0}'>"), ("wrapper", "container", "page", "site", "layout"), body)

@@ -135,7 +135,7 @@ class Crf(NamedTuple):
         return out[::-1]
 
 
-def train(pages: Iterable[str], rounds: int = 150, penalty: float = 1e-3) -> Crf:
+def train(pages: Iterable[str], rounds: int = 200, penalty: float = 1e-4) -> Crf:
     """Fit a model to labelled pages: HTML whose main text lies in elements with the attribute MARK.
 
     Maximises the likelihood of whole label sequences with a small penalty on large weights. All pages
@@ -173,7 +173,7 @@ def train(pages: Iterable[str], rounds: int = 150, penalty: float = 1e-3) -> Crf
         gradient = np.concatenate([np.einsum("ntf,nt->f", features, ((truth - p) * there).astype(np.float32)),
                                    (seen - pairs.sum(axis=(0, 1))).ravel()]) / n - penalty * theta
         speed, spread = 0.9 * speed + 0.1 * gradient, 0.99 * spread + 0.01 * gradient ** 2
-        theta += 0.1 * (speed / (1 - 0.9 ** k)) / (np.sqrt(spread / (1 - 0.99 ** k)) + 1e-8)
+        theta += 0.3 * (speed / (1 - 0.9 ** k)) / (np.sqrt(spread / (1 - 0.99 ** k)) + 1e-8)
     return Crf({f: float(theta[i]) for f, i in names.items()}, tuple(tuple(map(float, x)) for x in theta[-4:].reshape(2, 2)))
 
 

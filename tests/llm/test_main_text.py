@@ -27,7 +27,7 @@ def test_held_out_pages(model):
     for page in pages:
         same = [a == b.marked for a, b in zip(model.decode(page), page)]
         right, total, exact = right + sum(same), total + len(same), exact + all(same)
-    assert right / total > 0.97 and exact / len(pages) > 0.75
+    assert right / total > 0.99 and exact / len(pages) > 0.95
 
 
 PAGE = """<html><head><title>News</title></head><body><header><h2>Site</h2><a href=/>Home</a></header>
