@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from recurra.llm.tables import slices
 
 #: Distinct words whose encodings a Python worker keeps between batches.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 800_000
 
 _NEVER = 1 << 60
 _SEPARATORS = regex.compile("[\x1c-\x1f]")

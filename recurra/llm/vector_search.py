@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 #: Candidates and queries that meet in one task.
 BLOCK_ROWS = 8192
-#: Candidates evaluated at once, in the order of their bounds.
-STEP = 512
+#: Candidates with the best bounds that are evaluated before all others.
+FIRST = 256
+#: Queries that are bounded and evaluated at once.
+TOGETHER = 64
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -50,35 +52,35 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     own = np.sqrt(np.maximum(0, q_length[:, None] + p_length[None, :] - 2 * (q @ p.T))).astype(np.float32)
     slack = 1e-3 * (top + q_length.max(initial=0)) + 1
     queries, vectors = queries.astype(exact), vectors.astype(exact)
-    out = []
-    for i in range(len(queries)):
-        low = np.abs(table[0] - own[i, 0])
+    out: list = [None] * len(queries)
+    by_pivot = np.argsort(own.argmin(axis=1), kind="stable")  # similar queries share what they evaluate
+    for lo in range(0, len(queries), TOGETHER):
+        some = by_pivot[lo:lo + TOGETHER]
+        low = np.abs(table[0] - own[some, :1])
         for j in range(1, len(table)):
-            np.maximum(low, np.abs(table[j] - own[i, j]), out=low)
-        bound = (q_length[i] + top + slack - low.astype(np.float64) ** 2) / 2
-        bound[ids == query_ids[i]] = -np.inf
-        near = np.argpartition(-bound, min(STEP, len(bound) - 1))[:STEP]
-        found = near[bound[near] > -np.inf]
-        score = vectors[found] @ queries[i]
-        least = np.partition(score, -k)[-k] if len(score) >= k else -np.inf
-        rest = np.flatnonzero(bound >= least)
-        rest = rest[~np.isin(rest, near)] if len(rest) else rest
-        rest = rest[np.argsort(-bound[rest], kind="stable")]
-        rest = rest[bound[rest] > -np.inf]
-        at = 0
-        while at < len(rest) and bound[rest[at]] >= least:
-            more = rest[at:at + STEP * 4]
-            at += len(more)
-            found, score = np.concatenate((found, more)), np.concatenate((score, vectors[more] @ queries[i]))
-            keep = np.lexsort((ids[found], -score))[:k]
-            found, score = found[keep], score[keep]
-            least = score[-1] if len(score) == k else -np.inf
-        keep = np.lexsort((ids[found], -score))[:k]
-        out.append((ids[found[keep]], score[keep].astype(np.int64)))
+            np.maximum(low, np.abs(table[j] - own[some, j:j + 1]), out=low)
+        bound = ((q_length[some, None] + top + slack).astype(np.float32) - low * low) / 2
+        bound[ids[None, :] == query_ids[some, None]] = -np.inf
+        # The best bounds first. The k-th best product among them tells which others could still matter.
+        near = np.argpartition(-bound, min(FIRST, bound.shape[1] - 1), axis=1)[:, :FIRST]
+        least = np.full(len(some), -np.inf)
+        if near.shape[1] > k:
+            for i, row in enumerate(near):
+                score = np.where(np.isfinite(bound[i, row]), vectors[row] @ queries[some[i]], -np.inf)
+                least[i] = np.partition(score, -k)[-k]
+        left = np.flatnonzero((bound >= least[:, None]).any(axis=0))
+        scores = queries[some] @ vectors[left].T
+        for i, at in enumerate(some):
+            keep = np.flatnonzero((scores[i] >= least[i]) & np.isfinite(bound[i, left]))
+            if len(keep) > k:
+                reach = np.partition(scores[i, keep], -k)[-k]
+                keep = keep[scores[i, keep] >= reach]
+            keep = keep[np.lexsort((ids[left[keep]], -scores[i, keep]))[:k]]
+            out[at] = ids[left[keep]], scores[i, keep].astype(np.int64)
     return out
 
 
-def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 24) -> DataFrame:
+def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 16) -> DataFrame:
     """The k vectors with the largest inner product with each query.
 
     Both tables have vec_id long and vector array<long>. A vector with the query's own id is no
