@@ -173,7 +173,7 @@ class WordBpe:
             self.ids_of.clear(), self.tokens_of.clear()
             new = pieces
         else:
-            new = pieces - self.ids_of.keys()
+            new = {p for p in pieces if p not in self.ids_of}
         spell = self.symbols.__getitem__
         cut = {p: ["".join(map(spell, w.encode())) for w in self.pattern.findall(p)] for p in new}
         known = self.encode_words({w for own in cut.values() for w in own})

@@ -40,12 +40,14 @@ class Counter:
         self.known: dict[str, int] = {}
 
     def __call__(self, pieces: list[str]) -> list[int]:
-        new = list(set(pieces) - self.known.keys())
+        new = [p for p in set(pieces) if p not in self.known]
         if new:
             if len(self.known) > KEPT:
                 self.known.clear()
                 new = list(set(pieces))
-            self.known.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
+            # One by one: a batch wakes a thread per core, which costs more than short strings do.
+            encode = self.tokenizer.encode
+            self.known.update((p, len(encode(p, add_special_tokens=False).ids)) for p in new)
         return list(map(self.known.__getitem__, pieces))
 
 
