@@ -21,7 +21,6 @@ def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
 def split_rows(spark: SparkSession, folder: str, seed: int = training.SEED) -> DataFrame:
     """Labelled rows with ``split`` (exact stratified 80/20), written as a table."""
     rows = labelled_rows(spark, folder)
-    training.require_both_labels(training.label_counts(rows))
     return sinks.materialise(training.stratified_split(rows, seed), "train_test_split")
 
 
@@ -33,26 +32,33 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("id", "label", "split")
 
 
-def fit_and_save(spark: SparkSession, folder: str) -> tuple[PipelineModel, str, DataFrame]:
-    """Fits on the training split, saves the model; returns (model, model path, split rows)."""
+def fit_and_save(spark: SparkSession, folder: str,
+                 model_path: str | None = None) -> tuple[PipelineModel, str, DataFrame]:
+    """Fits on the training split, saves the model; returns (model, model path, split rows).
+
+    ``model_path`` names a new folder for the model; by default it is one below the work root.
+    """
     s = split_rows(spark, folder)
+    training.require_both_labels(training.label_counts(s))
     model = training.fit(s.where(F.col("split") == "train"))
-    path = new_work_dir(spark, "model")
-    model.write().overwrite().save(path)
+    path = model_path or new_work_dir(spark, "model")
+    model.write().save(path)
     return model, path, s
 
 
-def train_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fits on 80% of the labelled rows, saves the model and reports hold-out metrics."""
-    model, _, s = fit_and_save(spark, folder)
+    model, _, s = fit_and_save(spark, folder, model_path)
     test = s.where(F.col("split") == "test")
     return metrics.headline(linear.predict(model, test))
 
 
-def score_trained_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the model saved by training and scores it on every labelled row."""
-    _, path, _ = fit_and_save(spark, folder)
-    loaded = PipelineModel.load(path)
+def score_trained_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Loads the model that ``train_model`` saved and scores it on every labelled row.
+
+    Without ``model_path`` a model is trained and saved first.
+    """
+    loaded = PipelineModel.load(model_path or fit_and_save(spark, folder)[1])
     return metrics.headline(linear.predict(loaded, labelled_rows(spark, folder)))
 
 

@@ -17,8 +17,9 @@ from recurra.session import new_work_dir
 from recurra.sources import responses, sinks
 from recurra.sources.tables import expense_history, read_table, table_path
 
-# Redeliveries of a request arrive minutes later; duplicates are dropped within this delay.
-REDELIVERY_WINDOW = "1 day"
+# Answered requests are kept in this many partitions by a hash of their key, so that a
+# micro-batch only reads those its own requests fall into.
+SEEN_BUCKETS = 64
 
 REQUEST_KEY = request_jobs.REQUEST_KEY + ["online"]
 
@@ -52,14 +53,17 @@ def read_output(spark: SparkSession, paths: StreamPaths, name: str, schema: str)
 
 
 def table_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over parquet files: a folder of files, or one ``<folder>/<name>.parquet`` table file."""
+    """A stream over a parquet table, stored as a folder of part files or as a single file."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        folder, _, name = source.rpartition("/")
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    if status.isDirectory():
+        return reader.parquet(source)
+    # Streams read folders, so a single file is picked from its folder by name.
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -107,22 +111,46 @@ ANSWER_SCHEMA = "correlationId STRING, expenseId STRING, monthly INT"
 REJECTED_SCHEMA = "correlationId STRING, id STRING, reasons ARRAY<STRING>"
 
 
+def _unanswered(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """The distinct requests that no earlier micro-batch has seen, however long ago; remembers them."""
+    spark = batch.sparkSession
+    bucket = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(SEEN_BUCKETS)).cast("int")
+    fresh = batch.dropDuplicates(REQUEST_KEY).withColumn("bucket", bucket)
+    if batch_id:
+        buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        # A replayed batch must not find itself among the earlier ones.
+        seen = (spark.read.option("basePath", paths.output("seen"))
+                .schema(batch.select(*REQUEST_KEY).schema.add("batch", "long").add("bucket", "integer"))
+                .parquet(paths.output("seen"))
+                .where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).alias("s"))
+        same = F.col("f.bucket") == F.col("s.bucket")
+        for c in REQUEST_KEY:
+            same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
+        fresh = fresh.alias("f").join(seen, same, "left_anti")
+    fresh = fresh.persist()
+    (fresh.select(*REQUEST_KEY, "bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{paths.output('seen')}/batch={batch_id}"))
+    return fresh
+
+
 def start_request_stream(spark: SparkSession, source: str, history_rows: DataFrame, model,
                          paths: StreamPaths, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Classifies single-expense requests; answers online callers, publishes updates for the rest.
 
+    Requests may arrive in any order and late. Each distinct one is answered once, also when it is
+    delivered again days later.
+
     The stored-side aggregates are built once, written, and shared by every
     micro-batch, so a batch costs in proportion to its requests.
     """
     index = request_jobs.stored_index(history_rows).materialised(
         lambda df, name: sinks.materialise(df, name))
-    stream = (table_stream(spark, source, PREDICTION_REQUEST_SCHEMA, max_files_per_trigger)
-              .withWatermark("received_at", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(REQUEST_KEY))
+    stream = table_stream(spark, source, PREDICTION_REQUEST_SCHEMA, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = request_jobs.validate(batch).persist()
+        fresh = _unanswered(batch, paths, batch_id)
+        v = request_jobs.validate(fresh.drop("bucket")).persist()
         try:
             _write_batch(v.where(~F.col("accepted")).select("correlationId", "id", "reasons"),
                          paths, "quarantine", batch_id)
@@ -143,6 +171,7 @@ def start_request_stream(spark: SparkSession, source: str, history_rows: DataFra
             preds.unpersist()
         finally:
             v.unpersist()
+            fresh.unpersist()
 
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -155,7 +184,6 @@ def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
     model = linear.fixed_model(read_table(spark, folder, "model_terms"))
     _run(start_request_stream(spark, table_path(folder, "prediction_requests"),
                               expense_history(spark, folder), model, paths))
-    # A redelivery outside the de-duplication window is answered again with the same values.
     return read_output(spark, paths, "results", RESULT_SCHEMA).dropDuplicates()
 
 

@@ -104,3 +104,46 @@ def test_backfill_stream_equals_per_request_batch(spark, scale):
     assert_same_rows(spark_rows(got), [tuple(w) for w in want])
     events = jobs.read_output(spark, paths, "events", "key STRING, value STRING")
     assert events.count() == got.count()
+
+
+def _as_part_files(spark, f: str) -> str:
+    """The tables of a folder again, each as a folder of several part files."""
+    out = tempfile.mkdtemp(prefix="stream-parts-", dir="/tmp")
+    for name in ("expense_history", "expense_responses", "prediction_requests", "batch_requests", "model_terms"):
+        spark.read.parquet(f"{f}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_responses", "stream_predict", "stream_backfill"])
+def test_streams_read_tables_of_several_files(spark, name):
+    f = folder("sf0.001")
+    want = spark_rows(getattr(jobs, name)(spark, f))
+    assert want
+    assert_same_rows(spark_rows(getattr(jobs, name)(spark, _as_part_files(spark, f))), want)
+
+
+def test_late_requests_are_answered_and_redeliveries_publish_nothing(spark):
+    f = folder("sf0.001")
+    requests = pq.read_table(f"{f}/prediction_requests.parquet").sort_by([("received_at", "descending")])
+    third = requests.num_rows // 3
+    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    # The newest requests come first, the oldest last; the first file is delivered once more at the end.
+    _add_files(src, [requests.slice(0, third), requests.slice(third, third), requests.slice(2 * third), requests.slice(0, third)], 0)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    model = linear.fixed_model(read_table(spark, f, "model_terms"))
+    jobs._run(jobs.start_request_stream(spark, src, expense_history(spark, f), model, paths, max_files_per_trigger=1))
+    results = jobs.read_output(spark, paths, "results", jobs.RESULT_SCHEMA)
+    got = spark_rows(results.select("correlationId", "id", F.col("monthly").cast("int")))
+    assert set(got) == set(spark_rows(request_jobs.predict_requests(spark, f)))
+    accepted = request_jobs.validate(read_table(spark, f, "prediction_requests")).where("accepted")
+    assert len(got) == accepted.select(*jobs.REQUEST_KEY).distinct().count()
+
+
+def test_odd_amounts_and_repeated_keys_in_answers(spark):
+    # Made-up answers.
+    bodies = ['{"expenses": [{"id": "a", "amount": true}, {"id": "b", "amount": 2}, {"id": "c", "amount": "3.5"}]}',
+              '{"expenses": [], "expenses": [{"id": "x", "id": "d", "amount": {"v": 1}}]}']
+    answers = spark.createDataFrame([(i, "u", "20100101", None, 200, b) for i, b in enumerate(bodies)],
+                                    "fetch_id long, user string, date_gte string, fetched_at timestamp, status int, body string")
+    rows = responses.flatten(responses.classify(answers)).select("id", "amount").collect()
+    assert {r.id: r.amount for r in rows} == {"a": None, "b": 2.0, "c": 3.5, "d": None}

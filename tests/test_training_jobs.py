@@ -159,3 +159,13 @@ def test_training_needs_both_labels(spark):
         os.path.join(dst, "expense_history.parquet"))
     with pytest.raises(ValueError, match="both classes"):
         training_jobs.train_model(spark, dst)
+
+
+def test_a_saved_model_is_scored_from_its_path(spark):
+    from recurra.session import new_work_dir
+    path = new_work_dir(spark, "kept-model")
+    training_jobs.train_model(spark, folder("sf0.001"), model_path=path)
+    scored = training_jobs.score_trained_model(spark, folder("sf0.001"), model_path=path).collect()
+    assert scored
+    with pytest.raises(Exception, match="exist"):
+        training_jobs.train_model(spark, folder("sf0.001"), model_path=path)
