@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids, their number and digests in place of the texts."""
-    return encode_texts(docs, tokenizer_file(WORD_VOCABULARY))
+    return encode_texts(docs, tokenizer_file(WORD_VOCABULARY), reuse=False)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ states of the path by one symbol at a time, and words that share a prefix share
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from recurra.llm.tables import slices
 
 #: Distinct words whose encodings a Python worker keeps between batches.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 500_000
 
 _NEVER = 1 << 60
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -212,13 +213,14 @@ def _loaded(name: str) -> WordBpe:
         return WordBpe(f.read())
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True, reuse: bool = True) -> DataFrame:
     """Encode every text and decode it again.
 
     `vocabulary` is the path of a `tokenizers` JSON file (see `WordBpe`), which Spark ships to the
     executors. Returns all other columns of `docs` and: n_tokens, token_ids (array, only if
     `keep_ids`), ids_sha256 (hex digest of the decimal ids joined by one space) and decoded_sha256 (of the
-    decoded text in UTF-8). Null texts count as empty ones. Columns of these names are replaced.
+    decoded text in UTF-8). With `reuse`, Python workers keep the encodings of words from task to task,
+    up to about 300 MB each; without, later steps of the same job have that memory. Null texts count as empty ones. Columns of these names are replaced.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
@@ -239,6 +241,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True) -> Dat
             made = {"n_tokens": counts, "token_ids": ids, "ids_sha256": first, "decoded_sha256": second}
             yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in rest), *(pa.array(made[c], t) for c, t in new.items())],
                                              names=[*rest, *new])
+        if not reuse:
+            _loaded.cache_clear()
+            del bpe
+            gc.collect()
 
     kinds = {"n_tokens": "long", "token_ids": "array<int>", "ids_sha256": "string", "decoded_sha256": "string"}
     schema = docs.select(*rest, *(F.lit(None).cast(kinds[c]).alias(c) for c in new)).schema

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from recurra.llm.tables import slices
 
 #: Keys that one task sorts at once, about.
-BLOCK_KEYS = 1_000_000
+BLOCK_KEYS = 700_000
 
 _KINDS = {"ids": np.int64, "places": np.uint64, "keys": np.uint64, "commonness": np.uint8, "first_ids": np.int64}
 
@@ -73,10 +73,12 @@ def repeated_keys(rows: DataFrame, column: str, blocks: int,
             own = {k: v[order] for k, v in own.items()}
             cuts = np.searchsorted(block[order], np.arange(blocks + 1))
             home = (task + n) % blocks  # the block that passes on what concerns the whole piece
+            pa.default_memory_pool().release_unused()
             yield _batch([_row({k: v[a:b] for k, v in own.items()}, entry, i, task + n, head if i == home else None)
                           for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or i == home], entry, "block")
 
     def find(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         x = unpack(table, entry)
         senders = table.column("other").to_numpy()
         sizes = np.array([len(v.as_buffer()) // 8 for v in table.column("keys")], dtype=np.int64)
