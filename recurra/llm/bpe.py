@@ -27,6 +27,8 @@ from recurra.llm.tables import slices
 KEPT_WORDS = 500_000
 
 _NEVER = 1 << 60
+#: Longer words have their prefixes worked out one after the other, not from the end.
+_DEEP = 200
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
@@ -126,37 +128,52 @@ class WordBpe:
         """The tokens of distinct words, given as byte symbols.
 
         In sorted order the words are the leaves of their trie, depth first: `path` holds the last
-        token of every prefix of the current branch and is cut back to where the next one parts.
+        token of the current branch's prefixes and is cut back to where the next word parts. A
+        prefix is worked out when a longer one first builds on it.
         """
         vocab, adjoin, longest, end = self.vocab, self.pairs, self.longest, self.end
         path: list[str | None] = [None]
-        before, out = "", {}
+        word = before = ""
+        out = {}
+
+        def last(upto: int) -> str | None:
+            token = path[upto]
+            if token == "":
+                for start in range(upto - longest if upto > longest else 0, upto):
+                    token = word[start:upto]
+                    if token in vocab and adjoin[last(start), token]:
+                        break
+                path[upto] = token
+            return token
+
         for word in sorted(words):
+            token = word + end
+            if token in vocab and adjoin[None, token]:
+                out[word] = [token]
+                continue
             shared = 0
             for x, y in zip(word, before):
                 if x != y:
                     break
                 shared += 1
-            del path[shared + 1:]
             size = len(word)
-            for upto in range(len(path), size):
-                for start in range(upto - longest if upto > longest else 0, upto):
-                    token = word[start:upto]
-                    if token in vocab and adjoin[path[start], token]:
-                        path.append(token)
-                        break
+            del path[shared + 1:]
+            path += [""] * (size + 1 - len(path))
+            if size > _DEEP:
+                for upto in range(1, size):
+                    last(upto)
             for start in range(size - longest if size > longest else 0, size):
                 token = word[start:] + end
-                if token in vocab and adjoin[path[start], token]:
+                if token in vocab and adjoin[last(start), token]:
                     break
             tokens = [token]
             while start:
-                token = path[start]
+                token = last(start)
                 tokens.append(token)
                 start -= len(token)
             tokens.reverse()
             out[word] = tokens
-            before = word[:-1]
+            before = word
         return out
 
     def _pieces(self, text: str) -> list[str]:
@@ -169,19 +186,23 @@ class WordBpe:
         return text.split() if not _SEPARATORS.search(text) else regex.findall(r"\S+", text)
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that weren't met before: their words, as the vocabulary's pattern cuts them."""
+        """Encode pieces that weren't met before, and the words that the vocabulary's pattern cuts them into."""
         if len(self.ids_of) > KEPT_WORDS:
             self.ids_of.clear(), self.tokens_of.clear()
-            new = pieces
-        else:
-            new = {p for p in pieces if p not in self.ids_of}
-        spell = self.symbols.__getitem__
-        cut = {p: ["".join(map(spell, w.encode())) for w in self.pattern.findall(p)] for p in new}
-        known = self.encode_words({w for own in cut.values() for w in own})
+        ids_of, tokens_of, vocab, spell = self.ids_of, self.tokens_of, self.vocab, self.symbols.__getitem__
+        cut = {p: self.pattern.findall(p) for p in pieces if p not in ids_of}
+        # Printable ASCII characters stand for themselves.
+        spelled = {w: w if w.isascii() and w.isprintable() else "".join(map(spell, w.encode()))
+                   for own in cut.values() for w in own if w not in ids_of}
+        known = self.encode_words(set(spelled.values()))
+        for word, symbols in spelled.items():
+            tokens = known[symbols]
+            ids_of[word] = " ".join([str(vocab[t]) for t in tokens])
+            tokens_of[word] = " ".join(tokens)
         for piece, own in cut.items():
-            tokens = [t for w in own for t in known[w]]
-            self.ids_of[piece] = " ".join(str(self.vocab[t]) for t in tokens)
-            self.tokens_of[piece] = " ".join(tokens)
+            if len(own) != 1 or own[0] != piece:
+                ids_of[piece] = " ".join([ids_of[w] for w in own])
+                tokens_of[piece] = " ".join([tokens_of[w] for w in own])
 
     def encode_batch(self, texts: Iterable[str]) -> Iterator[tuple[str, str]]:
         """Of each text: its ids and its tokens, both joined by one space.
@@ -196,7 +217,11 @@ class WordBpe:
             else:
                 cut.append(self._pieces(text))
         marks = {" " + s: s for s in self.special}
-        self._learn(set().union(*cut) - marks.keys())
+        gc.disable()  # many small lists, none in a cycle
+        try:
+            self._learn(set().union(*cut) - marks.keys())
+        finally:
+            gc.enable()
         self.ids_of.update((m, str(self.special[s])) for m, s in marks.items())
         self.tokens_of.update(marks)
         for own in cut:
