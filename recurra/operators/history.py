@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions import dates, text
-from recurra.schema import CONFORMED_COLUMNS, EXPENSE_COLUMNS, EXPENSE_SCHEMA, HISTORY_START
+from recurra.schema import EXPENSE_COLUMNS, EXPENSE_SCHEMA, HISTORY_START
 
 
 def _require_columns(df: DataFrame, names: list[str]) -> None:
@@ -107,14 +107,24 @@ def expense_source(history: DataFrame, user: str = "all", start: str = HISTORY_S
 
 def lookback(history: DataFrame, user: str, anchor: str, months: int = 4) -> DataFrame:
     """A user's rows from the first day of the month ``months`` before the anchor's month."""
-    start = dates.month_start_shift(F.to_date(F.lit(anchor), "yyyyMMdd"), -months)
-    return for_user(conform(history), user).where(F.col("date") >= start)
+    start = month_start_text(anchor, -months)
+    return for_user(since(conform(stored_on_or_after(history, start)), start), user)
+
 
+def month_start_text(anchor: str, offset: int) -> str:
+    """First day (yyyyMMdd) of the month ``offset`` months after the anchor's month."""
+    year, month = divmod(int(anchor[:4]) * 12 + int(anchor[4:6]) - 1 + offset, 12)
+    return f"{year:04}{month + 1:02}01"
 
-def month_slice(conformed: DataFrame, anchor: str, offset: int) -> DataFrame:
-    """Rows of the calendar month ``offset`` months after the anchor's month (negative: before)."""
-    shifted = dates.month_start_shift(F.to_date(F.lit(anchor), "yyyyMMdd"), offset)
-    return conformed.where(F.col("year_month") == dates.year_month(shifted))
+
+def month_slice(history: DataFrame, anchor: str, offset: int) -> DataFrame:
+    """Rows of the calendar month ``offset`` months after the anchor's month (negative: before).
+
+    Both ends of the month reach the scan as filters on the date text.
+    """
+    start, end = month_start_text(anchor, offset), month_start_text(anchor, offset + 1)
+    stored = stored_on_or_after(history, start).where(F.col("date") < F.lit(end))
+    return since(conform(stored), start)
 
 
 def append_expense(history: DataFrame, expense_id: str, user: str, amount: float,
@@ -193,7 +203,3 @@ def quality_report(history: DataFrame) -> DataFrame:
                .select(F.lit("duplicate_id").alias("reason"),
                        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
     return counts.unionByName(dup_rows).unionByName(dup_ids)
-
-
-def conformed_select(df: DataFrame) -> DataFrame:
-    return df.select(*CONFORMED_COLUMNS)

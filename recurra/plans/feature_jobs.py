@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.functions import dates
-from recurra.operators import features, history, matching, training
-from recurra.schema import FEATURE_NAMES, HISTORY_START
+from recurra.operators import features, history, linear, matching, training
+from recurra.schema import FEATURE_NAMES
 from recurra.sources import sinks
-from recurra.sources.tables import expense_history
+from recurra.sources.tables import expense_history, read_table
 
 
 def usable_history(spark: SparkSession, folder: str, user: str = "all", keep_raw: bool = False) -> DataFrame:
@@ -91,18 +92,15 @@ STAGES = ["history", "usable", "features_training", "labelled", "features_infere
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count and emptiness per stage of the classification flow.
 
-    The feature build emits exactly one row per target and batch prediction
-    one per inference row, so every count comes from one pass over the
-    history instead of running each stage to count it.
+    Every stage runs and writes its table, and the counts are those of the
+    tables, so a stage that loses or repeats rows shows.
     """
-    h = expense_history(spark, folder)
-    d = dates.parse_date("date")
-    ok = d.isNotNull() & (d >= F.to_date(F.lit(HISTORY_START), "yyyyMMdd"))
-    unl = ok & F.col("monthly").isNull()
-    c = h.agg(F.count(F.lit(1)).alias("history"), F.count_if(ok).alias("usable"),
-              F.count_if(ok).alias("features_training"),
-              F.count_if(ok & F.col("monthly").isNotNull()).alias("labelled"),
-              F.count_if(unl).alias("features_inference"), F.count_if(unl).alias("predictions"))
-    stacked = ", ".join(f"'{s}', CAST({s} AS BIGINT)" for s in STAGES)
-    return (c.selectExpr(f"stack({len(STAGES)}, {stacked}) AS (stage, rows)")
-            .withColumn("empty", F.col("rows") == 0))
+    usable = usable_history(spark, folder)
+    train = sinks.materialise(features.build_features(usable, training=True), "features_training")
+    infer = sinks.materialise(features.build_features(usable, training=False), "features_inference")
+    model = linear.fixed_model(read_table(spark, folder, "model_terms"))
+    preds = sinks.materialise(linear.predict(model, infer).select("id", "occurs_monthly"), "predictions")
+    tables = [expense_history(spark, folder), usable, train, training.labelled(train), infer, preds]
+    counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(s).alias("stage"), "rows", (F.col("rows") == 0).alias("empty"))
+              for s, t in zip(STAGES, tables)]
+    return reduce(DataFrame.unionAll, counts)

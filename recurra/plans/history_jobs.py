@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recurra.functions import dates
 from recurra.operators import history, series, stats
-from recurra.schema import CONFORMED_COLUMNS, HISTORY_START
+from recurra.schema import HISTORY_START
 from recurra.session import new_work_dir
 from recurra.sources import sinks
 from recurra.sources.tables import expense_history
@@ -50,23 +50,23 @@ def lookback_history(spark: SparkSession, folder: str, user: str | None = None,
     anchored on that expense's date.
     """
     h = expense_history(spark, folder)
-    if user is not None and anchor is not None:
-        return history.lookback(h, user, anchor, months)
-    a = latest_expense(spark, folder)
-    c = history.conform(h)
-    j = c.join(F.broadcast(a), c["user_id"] == a["user_id"])  # one row
-    return (j.where(c["date"] >= dates.month_start_shift(a["anchor"], -months))
-            .select(*[c[x] for x in CONFORMED_COLUMNS]))
+    if user is None or anchor is None:
+        latest = latest_expense(spark, folder).first()
+        if latest.user_id is None or latest.anchor is None:
+            return history.conform(h).where(F.lit(False))
+        user, anchor = latest.user_id, f"{latest.anchor:%Y%m%d}"
+    return history.lookback(h, user, anchor, months)
 
 
 def month_slice(spark: SparkSession, folder: str, anchor: str | None = None, offset: int = -1) -> DataFrame:
     """All users' rows of the month ``offset`` months from the anchor's month (default: the latest date)."""
-    c = history.conform(expense_history(spark, folder))
-    if anchor is not None:
-        return history.month_slice(c, anchor, offset)
-    a = latest_expense(spark, folder).select(
-        dates.year_month(dates.month_start_shift(F.col("anchor"), offset)).alias("_ym"))
-    return c.join(F.broadcast(a), c["year_month"] == a["_ym"]).select(*CONFORMED_COLUMNS)
+    h = expense_history(spark, folder)
+    if anchor is None:
+        latest = latest_expense(spark, folder).first()
+        if latest.anchor is None:
+            return history.conform(h).where(F.lit(False))
+        anchor = f"{latest.anchor:%Y%m%d}"
+    return history.month_slice(h, anchor, offset)
 
 
 def next_month_copy(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,6 @@ def test_history_filters_reach_the_scan(spark):
     plan = _plan(history.for_user(history.usable(h), "someone"))
     assert "GreaterThanOrEqual(date,20100101)" in plan
     assert "EqualTo(user,someone)" in plan
+    plan = _plan(history.month_slice(h, "20200115", -1))
+    assert "GreaterThanOrEqual(date,20191201)" in plan and "LessThan(date,20200101)" in plan
+    assert "GreaterThanOrEqual(date,20190901)" in _plan(history.lookback(h, "someone", "20200115", 4))

@@ -60,7 +60,7 @@ def test_lookback_crosses_year_end(spark):
 
 def test_month_slice_signed_offsets(spark):
     rows = [(f"x{d}", 1.0, "X", d, "t", None, None, "u") for d in ["20191231", "20200115", "20200201"]]
-    c = history.conform(spark.createDataFrame(rows, EXPENSE_SCHEMA))
+    c = spark.createDataFrame(rows, EXPENSE_SCHEMA)
     assert [r["id"] for r in history.month_slice(c, "20200115", -1).collect()] == ["x20191231"]
     assert [r["id"] for r in history.month_slice(c, "20200115", 1).collect()] == ["x20200201"]
 
