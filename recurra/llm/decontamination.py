@@ -8,6 +8,7 @@ a table of the items' hashes; around each hit, the words of both texts are compa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +70,14 @@ class Items:
             yield np.repeat(at, times), self.places[np.repeat(lo, times) + within]
 
 
-def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch with the highest score: 1 for an equal word, -2 for another."""
-    sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -2))))
+def longest_stretch(equal: np.ndarray, share: Fraction) -> tuple[int, int]:
+    """Start and end of the longest stretch with at least `share` equal words, without other words at its ends."""
+    sums = np.concatenate(([0], np.cumsum(np.where(equal, share.denominator, 0) - share.numerator)))
     low = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - low))
-    return int(np.flatnonzero(sums[:end + 1] == low[end])[-1]), end
+    start = np.searchsorted(-low, -sums)  # for each end, the first start from which the share is reached
+    end = int(np.argmax(np.arange(len(sums)) - start))
+    inside = np.flatnonzero(equal[start[end]:end]) + start[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_words: int = 13, min_equal: float = 0.8,
@@ -94,11 +97,12 @@ def contaminated(docs: DataFrame, items: DataFrame, min_words: int = 13, min_equ
     items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     turns = -(-total // BLOCK_BYTES) or 1
+    share = Fraction(min_equal).limit_denominator(1000)
     found = None
     for turn in range(turns):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).collect()
         table = docs.sparkSession.sparkContext.broadcast(Items(*map(list, zip(*block)) if block else ([], []), shortest))
-        part = docs.mapInArrow(_search(table, min_words, min_equal),
+        part = docs.mapInArrow(_search(table, min_words, share),
                                "doc_id long, item_id long, first_word long, n_words long, n_equal long")
         found = part if found is None else found.union(part)
     best = F.max(F.struct("n_equal", (-F.col("first_word")).alias("at"), "n_words")).alias("b")
@@ -106,7 +110,7 @@ def contaminated(docs: DataFrame, items: DataFrame, min_words: int = 13, min_equ
         "doc_id", "item_id", (-F.col("b.at")).alias("first_word"), "b.n_words", "b.n_equal")
 
 
-def _search(table, min_words: int, min_equal: float):
+def _search(table, min_words: int, share: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: Items = table.value
         for piece in slices(batches, "text"):
@@ -123,9 +127,9 @@ def _search(table, min_words: int, min_equal: float):
                 other = items.words[items.first[item]:items.first[item + 1]]
                 lo, hi = max(0, -shift), min(len(other), len(own) - shift)
                 equal = own[lo + shift:hi + shift] == other[lo:hi]
-                a, b = best_stretch(equal)
+                a, b = longest_stretch(equal, share)
                 n = int(equal[a:b].sum())
-                if n >= min(min_words, min_equal * len(other)) and n >= min_equal * (b - a):
+                if n >= min(min_words, share * len(other)):
                     out.append((int(ids[doc]), int(items.ids[item]), lo + shift + a, b - a, n))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],

@@ -1,9 +1,12 @@
 """Repeated passages and benchmark overlaps, on made-up texts."""
 
 import random
+from fractions import Fraction
+
+import numpy as np
 
 from recurra.llm import decontamination
-from recurra.llm.decontamination import contaminated
+from recurra.llm.decontamination import contaminated, longest_stretch
 from recurra.llm.substring_dedup import repeated_passages, without_repeats
 
 SCHEMA = "doc_id long, text string, source string, n_words int"
@@ -81,3 +84,23 @@ def test_items_are_found_with_substituted_words(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 3000)
     assert {(x.doc_id, x.item_id) for x in contaminated(docs, table).collect()} == expected
     assert contaminated(docs, table.limit(0)).collect() == []
+
+
+def test_longest_stretch_equals_a_search_of_all_stretches():
+    r = random.Random(8)
+    cases = [[1] * 13 + [0] * 6 + [1] * 13 + [0] * 6 + [1] * 13]
+    cases += [[int(r.random() < 0.75) for _ in range(r.randrange(1, 60))] for _ in range(300)]
+    for equal in cases:
+        n = len(equal)
+        most = max(sum(equal[a:b]) for a in range(n) for b in range(a, n + 1) if 10 * sum(equal[a:b]) >= 8 * (b - a))
+        a, b = longest_stretch(np.array(equal, bool), Fraction(4, 5))
+        assert sum(equal[a:b]) == most and 10 * most >= 8 * (b - a)
+
+
+def test_a_partly_edited_copy_is_found(spark):
+    r = random.Random(9)
+    item = words(r, 51)
+    copy = [*item[:13], *words(r, 6), *item[19:32], *words(r, 6), *item[38:]]
+    docs = spark.createDataFrame([(1, " ".join(copy)), (2, " ".join(copy[:13]))], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"))
+    assert {x.doc_id for x in found.collect()} == {1, 2}
