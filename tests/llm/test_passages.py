@@ -1,5 +1,6 @@
 """Repeated passages and benchmark overlaps, on made-up texts."""
 
+import itertools
 import random
 from fractions import Fraction
 
@@ -86,6 +87,20 @@ def test_items_are_found_with_substituted_words(spark, monkeypatch):
     assert contaminated(docs, table.limit(0)).collect() == []
 
 
+def test_short_items_are_found_wherever_the_allowed_words_are_substituted(spark):
+    r = random.Random(7)
+    items = [(n, " ".join(words(r, n))) for n in range(5, 16)]
+    rows = []
+    for n, text in items:
+        for k in range(n // 5 + 2):
+            for places in itertools.combinations(range(n), k):
+                copy = ["other" if i in places else w for i, w in enumerate(text.split())]
+                rows.append((len(rows), " ".join([*words(r, 3), *copy, *words(r, 3)]), n, n - k))
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(i, n) for i, _, n, equal in rows if 10 * equal >= 8 * n}
+
+
 def test_longest_stretch_equals_a_search_of_all_stretches():
     r = random.Random(8)
     cases = [[1] * 13 + [0] * 6 + [1] * 13 + [0] * 6 + [1] * 13]
