@@ -71,17 +71,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
         at, length, digest = chunks(words, first)
         row = np.searchsorted(first, at, side="right") - 1
         ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
-        place = (at - first[row]) << _LENGTH_BITS | length
+        place = at << _LENGTH_BITS | length  # counted over the whole piece, as rows can repeat an id
         keys = piece.column("text_key").to_numpy(zero_copy_only=False)
-        return {"ids": ids[row], "places": place.astype(np.uint64), "keys": digest}, np.stack([ids, keys]).astype(np.int64).tobytes()
+        return {"ids": ids[row], "places": place.astype(np.uint64), "keys": digest}, np.stack([first[:-1], keys]).astype(np.int64).tobytes()
 
     def finish(found: dict[str, np.ndarray], head: bytes) -> pa.Table:
-        ids, keys = np.frombuffer(head, np.int64).reshape(2, -1)
+        first, keys = np.frombuffer(head, np.int64).reshape(2, -1)
         later = found["first_ids"] < found["ids"]
         x = {k: v[later] for k, v in found.items()}
         start, length = (x["places"] >> np.uint64(_LENGTH_BITS)).astype(np.int64), (x["places"] & np.uint64(LONGEST)).astype(np.int64)
+        row = np.searchsorted(first, start, side="right") - 1
         fresh = np.ones(len(start), dtype=bool)
-        fresh[1:] = (x["ids"][1:] != x["ids"][:-1]) | (start[1:] != start[:-1] + length[:-1])
+        fresh[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + length[:-1])
         run = np.cumsum(fresh) - 1
         by = np.lexsort((x["keys"], run))
         once = np.ones(len(start), dtype=bool)
@@ -90,10 +91,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
         distinct = np.bincount(run[by][once], length[by][once], minlength=runs)
         total = np.bincount(run, length, minlength=runs).astype(np.int64)
         at, keep = np.flatnonzero(fresh), distinct >= min_words
-        order = np.argsort(ids, kind="stable")
-        own = order[np.searchsorted(ids[order], x["ids"][at][keep])] if len(ids) else order
-        return pa.table({"doc_id": x["ids"][at][keep], "text_key": keys[own], "first_word": start[at][keep],
-                         "n_words": total[keep], "source_id": x["first_ids"][at][keep]})
+        at = at[keep]
+        return pa.table({"doc_id": x["ids"][at], "text_key": keys[row[at]], "first_word": start[at] - first[row[at]],
+                         "n_words": total[keep], "source_id": x["first_ids"][at]})
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).where("doc_id is not null")
     return repeated_keys(docs, "text", block_count(docs, "text", 30), keys_of, finish,
@@ -118,6 +118,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """The documents without the passages that `repeated_passages` reports; all columns and rows stay."""
     spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+        F.collect_set(F.struct("first_word", "n_words")).alias("_spans"))
     same: Column = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     return docs.join(spans, same, "left").drop("_id", "_key").mapInArrow(_cut, docs.schema)

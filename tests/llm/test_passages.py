@@ -62,6 +62,18 @@ def test_odd_rows_keep_their_place(spark):
     assert without_repeats(docs.limit(0)).collect() == []
 
 
+def test_rows_that_repeat_an_id_are_cut_like_others(spark):
+    r = random.Random(11)
+    passage = " ".join(words(r, 80))
+    own = [" ".join(words(r, n)) for n in (0, 40, 90)]
+    rows = [(1, passage, "a", 1), *((7, f"{own[k]} {passage}", "b", k) for k in (1, 1, 2))]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = repeated_passages(docs).collect()
+    assert len(found) == 3 and all(x.doc_id == 7 and x.source_id == 1 and x.n_words > 60 for x in found)
+    cut = sorted((x.n_words, x.text) for x in without_repeats(docs).where("doc_id = 7").collect())
+    assert all(text.startswith(own[k]) and len(text.split()) < len(own[k].split()) + 20 for k, text in cut)
+
+
 def brute_force_contains(text, item):
     """The item's words occur in the text with at most a tenth of them substituted."""
     a, b = (text or "").lower().split(), item.lower().split()
