@@ -2,8 +2,9 @@
 
 A gear rolling hash runs over the words of a text; a chunk ends where the hash is the largest of
 its neighbourhood. Cuts thus depend on the words around them alone: after an insertion or at the
-start of a copied passage, chunks fall into step again within a few words. Chunks are compared by
-digest (`shared_keys`), and a run of chunks that smaller ids also contain is a repeated passage.
+start of a copied passage, chunks fall into step again within a few words. Single chunks are common
+phrases, so what is compared by digest (`shared_keys`) are windows: as many chunks in a row as make
+a passage. A window that a smaller id also contains is repeated, and windows that meet are joined.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurra.llm.shared_keys import block_count, repeated_keys
-from recurra.llm.words import mix, word_hashes
+from recurra.llm.words import mix, running_hashes, word_hashes
 
 #: A chunk ends where the hash is the largest among this many words on both sides.
 REACH = 2
-#: Longest chunk in words, for texts that repeat one word; it must fit the bits kept for it.
+#: Longest chunk in words, for texts that repeat one word.
 LONGEST = 31
-_LENGTH_BITS = 5
 _FACTORS = mix(np.arange(501, 501 + LONGEST + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -53,47 +53,72 @@ def chunks(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, length, mix(np.add.reduceat(words * _FACTORS[place], at) + length.astype(np.uint64))
 
 
+def windows(digest: np.ndarray, length: np.ndarray, row: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks at which windows start, and for each the chunk after its end.
+
+    A window is the shortest run of chunks of one text whose different chunks have `min_words` words.
+    """
+    chunk, size = digest.tolist(), length.tolist()
+    ends = np.zeros(len(chunk), np.int64)
+    cuts = np.flatnonzero(np.diff(row, prepend=-1, append=-1)).tolist() if len(row) else []
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        held: dict[int, int] = {}
+        total, end = 0, first
+        for start in range(first, last):
+            while total < min_words and end < last:
+                times = held.get(chunk[end], 0)
+                held[chunk[end]] = times + 1
+                if not times:
+                    total += size[end]
+                end += 1
+            if total < min_words:
+                break
+            ends[start] = end
+            held[chunk[start]] -= 1
+            if not held[chunk[start]]:
+                total -= size[start]
+    starts = np.flatnonzero(ends)
+    return starts, ends[starts]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Passages of each document that a document with a smaller id also contains.
 
-    A passage is a run of chunks found elsewhere. Words that make up the run count once, so a short
-    line repeated many times isn't a long passage. Up to about 20 words at the edges of a copied
-    passage lie in chunks that differ, so the default of 30 words finds copies of 50 words and more.
-    Texts that a document repeats within itself stay.
+    Each of its words lies in a run of at least `min_words` words that one such document holds as a
+    whole. Chunks that occur in the run several times count once, so a short line repeated many times
+    isn't a long passage. Up to about 20 words at the edges of a copied passage lie in chunks that
+    differ, so the default of 30 words finds copies of 50 words and more. Texts that a document
+    repeats within itself stay.
 
     Returns doc_id, text_key (xxhash64 of the text), first_word and n_words (position in the text's
-    words, runs of characters other than ASCII white space), source_id (a document that keeps the
-    passage's first chunk). Null and empty texts have no passages; rows without an id are left out.
+    words, runs of characters other than ASCII white space), source_id (the first document with
+    the run that starts the passage). Null and empty texts have no passages; rows without an id are left out.
     """
 
     def keys_of(piece: pa.RecordBatch):
         words, _, _, first = word_hashes(piece.column("text"))
         at, length, digest = chunks(words, first)
         row = np.searchsorted(first, at, side="right") - 1
+        start, end = windows(digest, length, row, min_words)
         ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
-        place = at << _LENGTH_BITS | length  # counted over the whole piece, as rows can repeat an id
         keys = piece.column("text_key").to_numpy(zero_copy_only=False)
-        return {"ids": ids[row], "places": place.astype(np.uint64), "keys": digest}, np.stack([first[:-1], keys]).astype(np.int64).tobytes()
+        n_words = (at + length)[end - 1] - at[start]
+        place = at[start] << 32 | n_words  # counted over the whole piece, as rows can repeat an id
+        head = np.stack([first[:-1], keys]).astype(np.int64).tobytes()
+        return {"ids": ids[row[start]], "places": place.astype(np.uint64), "keys": running_hashes(digest, start, end)}, head
 
     def finish(found: dict[str, np.ndarray], head: bytes) -> pa.Table:
         first, keys = np.frombuffer(head, np.int64).reshape(2, -1)
         later = found["first_ids"] < found["ids"]
         x = {k: v[later] for k, v in found.items()}
-        start, length = (x["places"] >> np.uint64(_LENGTH_BITS)).astype(np.int64), (x["places"] & np.uint64(LONGEST)).astype(np.int64)
+        start = (x["places"] >> np.uint64(32)).astype(np.int64)
+        end = start + (x["places"] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         row = np.searchsorted(first, start, side="right") - 1
         fresh = np.ones(len(start), dtype=bool)
-        fresh[1:] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + length[:-1])
-        run = np.cumsum(fresh) - 1
-        by = np.lexsort((x["keys"], run))
-        once = np.ones(len(start), dtype=bool)
-        once[1:] = (run[by][1:] != run[by][:-1]) | (x["keys"][by][1:] != x["keys"][by][:-1])
-        runs = int(fresh.sum())
-        distinct = np.bincount(run[by][once], length[by][once], minlength=runs)
-        total = np.bincount(run, length, minlength=runs).astype(np.int64)
-        at, keep = np.flatnonzero(fresh), distinct >= min_words
-        at = at[keep]
+        fresh[1:] = (row[1:] != row[:-1]) | (start[1:] > end[:-1])
+        at, last = np.flatnonzero(fresh), np.flatnonzero(np.append(fresh[1:], True)[:len(fresh)])
         return pa.table({"doc_id": x["ids"][at], "text_key": keys[row[at]], "first_word": start[at] - first[row[at]],
-                         "n_words": total[keep], "source_id": x["first_ids"][at]})
+                         "n_words": end[last] - start[at], "source_id": x["first_ids"][at]})
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).where("doc_id is not null")
     return repeated_keys(docs, "text", block_count(docs, "text", 30), keys_of, finish,

@@ -124,6 +124,13 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return hashes, starts - base, ends - base, first
 
 
+def running_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of hashes from a start to before its end."""
+    up, down = _powers(_PRIME, len(hashes) + 1), _powers(_INVERSE, len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of `width` words; fewer words count as one run, none as no run."""
     n = len(words)

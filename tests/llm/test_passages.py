@@ -44,6 +44,16 @@ def test_copied_passages_are_found_and_cut_and_clean_texts_stay(spark):
             assert cut[i] == text
 
 
+def test_common_phrases_of_different_documents_are_no_passage(spark):
+    r = random.Random(12)
+    text = words(r, 200)
+    phrases = [text[k:k + 24] for k in range(0, 200, 6)]
+    rows = [(k, " ".join([*words(r, 30), *phrase, *words(r, 30)]), "", 0) for k, phrase in enumerate(phrases)]
+    rows.append((100, " ".join(text), "", 0))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    assert repeated_passages(docs).collect() == []
+
+
 def test_chunks_fall_into_step_after_an_insertion(spark):
     r = random.Random(5)
     text = words(r, 400)
