@@ -31,6 +31,8 @@ from recurra.llm.words import mix, shingle_hashes, word_hashes
 
 #: N-gram entries of one block of documents, about.
 BLOCK_ENTRIES = 1_000_000
+#: Documents of one block, about: two blocks have a matrix of overlaps with a cell per pair.
+BLOCK_DOCUMENTS = 2_500
 
 _HEAD = np.dtype([("id", np.int64), ("n", np.int64), ("a", np.uint64), ("b", np.uint64)])
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long, rare array<long>, shared binary"
@@ -159,7 +161,8 @@ def _block_pairs(members: DataFrame, clusters: DataFrame, percent: int) -> DataF
     sums = sized.groupBy("cluster").agg(F.sum("size").alias("total"))
     small = F.col("total") <= BLOCK_ENTRIES
     sized = sized.join(sums, "cluster").withColumn("band", F.when(small, 0).otherwise(F.col("band")))
-    bands = sized.groupBy("cluster", "band").agg(F.ceil(F.sum("size") / BLOCK_ENTRIES).cast("int").alias("slices"))
+    slices = F.ceil(F.greatest(F.sum("size") / BLOCK_ENTRIES, F.count("*") / BLOCK_DOCUMENTS))
+    bands = sized.groupBy("cluster", "band").agg(slices.cast("int").alias("slices"))
     around = bands.select("cluster", (F.col("band") - 1).alias("band"), F.col("slices").alias("above"))
     below = bands.select("cluster", (F.col("band") + 1).alias("band"), F.col("slices").alias("under"))
     bands = bands.join(around, ["cluster", "band"], "left").join(below, ["cluster", "band"], "left")

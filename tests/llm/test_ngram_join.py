@@ -59,6 +59,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, entries):
     assert sorted(map(tuple, similar_documents(docs).collect())) == brute_force(rows)
 
 
+def test_a_template_with_many_endings_is_joined_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 40)
+    r = random.Random(2)
+    template = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"{template} {i}" if i % 2 else f"one two three four five six seven eight {i}") for i in range(400)]
+    r.shuffle(rows)
+    members = spark.createDataFrame([(i, i, 4, 1, bytes(32)) for i, _ in rows], "doc_id long, set_a long, n long, copies long, shared binary")
+    clusters = members.selectExpr("doc_id", "0L as cluster")
+    sides = ngram_join._block_pairs(members, clusters, 75).groupBy("pair", "side").count()
+    assert max(x["count"] for x in sides.collect()) < 80
+    assert sorted(map(tuple, similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
+
+
 def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(docs).collect() == []
