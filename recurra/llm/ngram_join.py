@@ -125,11 +125,12 @@ def _multiply(percent: int):
         ids, roots, links = [], [], []
         for _, group in itertools.groupby(rows, key=lambda r: r[0]):
             sides: tuple[list, list] = ([], [])
+            one = False  # a block paired with itself
             for _, side, r in group:
                 sides[side].append(r)
-            one = not sides[1]
+                one = r["itself"]
             a, b = sides[0], sides[0] if one else sides[1]
-            if not a or (one and len(a) < 2):
+            if not a or not b or (one and len(a) < 2):
                 continue
             sets = [[np.frombuffer(r["shared"], np.int64) for r in x] for x in (a, b)]
             n_a, n_b, id_a, id_b, m_a, m_b = (np.array([r[k] for r in x]) for k in ("n", "doc_id", "copies") for x in (a, b))
@@ -174,7 +175,8 @@ def _block_pairs(members: DataFrame, clusters: DataFrame, percent: int) -> DataF
     down = every.format("under", pair.format(-1, "k", 0, "slice", 1))
     places = F.expr(f"concat({own}, if(above is null, array(), {up}), if(under is null, array(), {down}))")
     places = sized.select("cluster", "doc_id", "set_a", F.explode(places).alias("p")).select(
-        F.xxhash64("cluster", "p.lower", "p.i", "p.upper", "p.j").alias("pair"), F.col("p.side").alias("side"), "doc_id", "set_a")
+        F.xxhash64("cluster", "p.lower", "p.i", "p.upper", "p.j").alias("pair"), F.col("p.side").alias("side"),
+        F.expr("p.lower = p.upper and p.i = p.j").alias("itself"), "doc_id", "set_a")
     return places.join(members.select("doc_id", "set_a", "n", "copies", "shared"), ["doc_id", "set_a"]).drop("set_a")
 
 

@@ -72,6 +72,14 @@ def test_a_template_with_many_endings_is_joined_in_small_blocks(spark, monkeypat
     assert sorted(map(tuple, similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
 
 
+def test_links_count_once_when_slices_of_a_cluster_are_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ENTRIES", 25)
+    text = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*text, f"end{i}"])) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(docs).collect())) == brute_force(rows)
+
+
 def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_documents(docs).collect() == []
