@@ -18,26 +18,46 @@ from recurra.llm.tables import stored, table
 from recurra.llm.toxicity import toxicity
 
 
+def with_keys(docs: DataFrame, ordered: bool = True) -> DataFrame:
+    """The documents with a number of their own as doc_id, and what it was as own_doc_id.
+
+    So rows without an id and rows that share one are compared like all others. If `ordered`, numbers
+    follow the ids, and rows without one come last. They are written, so that all later reads agree.
+    """
+    docs = docs.withColumnRenamed("doc_id", "own_doc_id")
+    if ordered:
+        # The place in the input splits ids that many rows share between tasks.
+        docs = docs.withColumn("place", F.monotonically_increasing_id()).sort(F.col("own_doc_id").asc_nulls_last(), "place").drop("place")
+    return stored(docs.withColumn("doc_id", F.monotonically_increasing_id()), "corpus-keys")
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The documents of `with_keys` with their own ids again."""
+    return docs.drop("doc_id").withColumnRenamed("own_doc_id", "doc_id")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
     return toxicity(docs, document_lexicon(spark, sf_dir, docs)).where("score < 0.5").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id. Documents without an id stay."""
-    extra = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the document with the smallest id."""
+    keyed = with_keys(docs)
+    extra = similar_documents(keyed).where("doc_id <> component_id").select("doc_id")
+    return with_own_ids(keyed.join(extra, "doc_id", "left_anti")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that documents with smaller ids hold too."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_own_ids(without_repeats(with_keys(docs))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs, ordered=False)
+    leaks = contaminated(keyed, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return with_own_ids(keyed.join(leaks, "doc_id", "left_anti")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
