@@ -81,7 +81,7 @@ class WordBpe:
         self.edges: tuple[dict, dict] = ({}, {})
         self.pairs = _Pairs(self)
         self.ids_of: dict[str, str] = {}
-        self.tokens_of: dict[str, str] = {}
+        self.written = {str(i): t for i, t in self.tokens.items()}
 
     def _parts(self, token: str) -> tuple[str, str] | None:
         """The two tokens that the last merge of a token's own encoding joins, if it encodes to itself."""
@@ -188,24 +188,21 @@ class WordBpe:
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that weren't met before, and the words that the vocabulary's pattern cuts them into."""
         if len(self.ids_of) > KEPT_WORDS:
-            self.ids_of.clear(), self.tokens_of.clear()
-        ids_of, tokens_of, vocab, spell = self.ids_of, self.tokens_of, self.vocab, self.symbols.__getitem__
+            self.ids_of.clear()
+        ids_of, vocab, spell = self.ids_of, self.vocab, self.symbols.__getitem__
         cut = {p: self.pattern.findall(p) for p in pieces if p not in ids_of}
         # Printable ASCII characters stand for themselves.
         spelled = {w: w if w.isascii() and w.isprintable() else "".join(map(spell, w.encode()))
                    for own in cut.values() for w in own if w not in ids_of}
         known = self.encode_words(set(spelled.values()))
         for word, symbols in spelled.items():
-            tokens = known[symbols]
-            ids_of[word] = " ".join([str(vocab[t]) for t in tokens])
-            tokens_of[word] = " ".join(tokens)
+            ids_of[word] = " ".join([str(vocab[t]) for t in known[symbols]])
         for piece, own in cut.items():
             if len(own) != 1 or own[0] != piece:
                 ids_of[piece] = " ".join([ids_of[w] for w in own])
-                tokens_of[piece] = " ".join([tokens_of[w] for w in own])
 
-    def encode_batch(self, texts: Iterable[str]) -> Iterator[tuple[str, str]]:
-        """Of each text: its ids and its tokens, both joined by one space.
+    def encode_batch(self, texts: Iterable[str]) -> Iterator[str]:
+        """The ids of each text, joined by one space.
 
         Special strings are marked by a space in front, which no other piece has.
         """
@@ -223,14 +220,17 @@ class WordBpe:
         finally:
             gc.enable()
         self.ids_of.update((m, str(self.special[s])) for m, s in marks.items())
-        self.tokens_of.update(marks)
         for own in cut:
-            yield " ".join(map(self.ids_of.__getitem__, own)), " ".join(map(self.tokens_of.__getitem__, own))
+            yield " ".join(map(self.ids_of.__getitem__, own))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids: their tokens joined by one space, special ones included."""
         return " ".join(self.tokens[i] for i in ids)
 
+    def decode_joined(self, ids: str) -> str:
+        """The same for ids as `encode_batch` gives them."""
+        return " ".join(map(self.written.__getitem__, ids.split()))
+
 
 @lru_cache(2)
 def _loaded(name: str) -> WordBpe:
@@ -257,12 +257,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True, reuse:
         bpe = _loaded(name)
         for piece in slices(batches, "text"):
             ids, counts, first, second = [], [], [], []
-            for own, tokens in bpe.encode_batch([t or "" for t in piece.column("text").to_pylist()]):
+            for own in bpe.encode_batch([t or "" for t in piece.column("text").to_pylist()]):
                 if keep_ids:
                     ids.append([int(x) for x in own.split()])
                 counts.append(own.count(" ") + bool(own))
                 first.append(hashlib.sha256(own.encode()).hexdigest())
-                second.append(hashlib.sha256(tokens.encode()).hexdigest())
+                second.append(hashlib.sha256(bpe.decode_joined(own).encode()).hexdigest())
             made = {"n_tokens": counts, "token_ids": ids, "ids_sha256": first, "decoded_sha256": second}
             yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in rest), *(pa.array(made[c], t) for c, t in new.items())],
                                              names=[*rest, *new])

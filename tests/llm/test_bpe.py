@@ -49,3 +49,10 @@ def test_decode_joins_tokens(library):
         bpe = WordBpe(f.read())
     ids = library.encode("the expenses<|endoftext|>", add_special_tokens=False).ids
     assert bpe.decode(ids) == library.decode(ids, skip_special_tokens=False)
+
+
+def test_texts_are_decoded_from_their_ids(library, texts):
+    with open(PATH, encoding="utf-8") as f:
+        bpe = WordBpe(f.read())
+    for ids in bpe.encode_batch([t or "" for t in texts]):
+        assert bpe.decode_joined(ids) == library.decode([int(i) for i in ids.split()], skip_special_tokens=False)
