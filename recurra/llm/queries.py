@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.llm.bpe import encode_texts
+from recurra.llm.centroids import centroid_clusters
+from recurra.llm.curriculum import curriculum
 from recurra.llm.decontamination import contaminated
 from recurra.llm.labelled_pages import labelled_pages
 from recurra.llm.main_text import main_texts, train
 from recurra.llm.ngram_join import similar_documents
+from recurra.llm.source_divergence import source_divergence
 from recurra.llm.substring_dedup import repeated_passages
 from recurra.llm.tables import stored, table
 from recurra.llm.toxicity import Lexicon, learn_lexicon, toxicity
@@ -82,9 +85,43 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"), "refers_to")
 
 
+def whole_vectors(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    """The stored vectors in steps of 1/`steps` a component; unsound ones are left out."""
+    sound = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    return table(spark, folder, "embeddings").where(sound).select(
+        "vec_id", F.expr(f"transform(embedding, x -> floor({steps} * double(x)))").alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 with the largest inner products, in steps of 1/64 a component."""
-    sound = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    vectors = table(spark, folder, "embeddings").where(sound).select(
-        "vec_id", F.expr("transform(embedding, x -> floor(64 * double(x)))").alias("vector"))
+    vectors = whole_vectors(spark, folder, 64)
     return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its cluster, one of 40, in steps of 1/256 a component."""
+    return centroid_clusters(whole_vectors(spark, folder, 256), clusters=40, rounds=5, width=64)
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each one apart."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+#: Weights of the sources in turn, at the start and at the end of training. Their means are 5, 2 and 1.
+SOURCE_SCHEDULES = [(7.0, 3.0), (2.0, 2.0), (0.5, 1.5)]
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a training mix takes each document and when, in the order of training.
+
+    Sources by name have the schedules in turn: the first ones fade out, the last ones fade in.
+    """
+    docs = table(spark, folder, "documents")
+    # One row per source: the only rows that a single task puts in order.
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(SOURCE_SCHEDULES)
+    points = F.array(*[F.array(*[F.struct(F.lit(at).alias("at"), F.lit(w).alias("weight")) for at, w in zip((0.0, 1.0), x)])
+                       for x in SOURCE_SCHEDULES])
+    schedules = docs.select("source").distinct().select("source", F.element_at(points, turn + 1).alias("schedule"))
+    mix = curriculum(docs, schedules).drop("source")
+    return mix.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
