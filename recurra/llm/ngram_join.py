@@ -70,7 +70,7 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                          "shared": pa.array(shared, pa.binary())})
 
     blocks = block_count(docs, "text", 6.5)
-    return repeated_keys(docs, "text", blocks, keys_of, finish, _SETS)
+    return repeated_keys(docs, "text", blocks, keys_of, finish, _SETS, short=True)
 
 
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:

@@ -20,7 +20,8 @@ from recurra.llm.tables import slices
 #: Keys that one task sorts at once, about.
 BLOCK_KEYS = 700_000
 
-_KINDS = {"ids": np.int64, "places": np.uint64, "keys": np.uint64, "commonness": np.uint8, "first_ids": np.int64}
+_KINDS = {"ids": np.int64, "places": np.uint64, "keys": np.uint64, "commonness": np.uint8, "first_ids": np.int64,
+          "middles": np.uint32, "ends": np.uint16}
 
 
 def _schema(arrays: dict, group: str) -> str:
@@ -51,7 +52,8 @@ def block_count(rows: DataFrame, column: str, bytes_per_key: float) -> int:
 
 def repeated_keys(rows: DataFrame, column: str, blocks: int,
                   keys_of: Callable[[pa.RecordBatch], tuple[dict[str, np.ndarray], bytes]],
-                  finish: Callable[[dict[str, np.ndarray], bytes], pa.Table], schema: str, with_ids: bool = False) -> DataFrame:
+                  finish: Callable[[dict[str, np.ndarray], bytes], pa.Table], schema: str, with_ids: bool = False,
+                  short: bool = False) -> DataFrame:
     """Give each piece of the input its keys that occur at least twice, and what `finish` makes of them.
 
     `keys_of` takes a piece of the rows and returns the `keys` with the `places` they have in the
@@ -59,9 +61,13 @@ def repeated_keys(rows: DataFrame, column: str, blocks: int,
     whole piece. `finish` gets those bytes and the repeated keys. With ids, these are sorted by id
     and place and have `first_ids`, the smallest id with that key. Without, they are sorted by place
     and have `commonness`, which grows with the number of occurrences (its logarithm, rounded).
+
+    With `short`, a key is its block and its last 48 bits, which saves a quarter of what is shuffled.
+    In a block, different keys then agree about once in a thousand blocks; use it where that does no harm.
     """
-    entry = {k: _KINDS[k] for k in (("ids", "places", "keys") if with_ids else ("places", "keys"))}
-    answer = entry | {k: _KINDS[k] for k in (("first_ids",) if with_ids else ("commonness",))}
+    key = ("middles", "ends") if short else ("keys",)
+    entry = {k: _KINDS[k] for k in (("ids", "places", *key) if with_ids else ("places", *key))}
+    answer = {k: _KINDS[k] for k in (("ids", "places", "keys", "first_ids") if with_ids else ("places", "keys", "commonness"))}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
@@ -70,6 +76,8 @@ def repeated_keys(rows: DataFrame, column: str, blocks: int,
             keys = own["keys"]
             block = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.uint32)
             order = np.argsort(block.astype(np.uint16) if blocks < 1 << 16 else block, kind="stable")
+            if short:
+                own = {k: v for k, v in own.items() if k != "keys"} | {"middles": keys >> np.uint64(16) & np.uint64(0xFFFFFFFF), "ends": keys & np.uint64(0xFFFF)}
             own = {k: v[order] for k, v in own.items()}
             cuts = np.searchsorted(block[order], np.arange(blocks + 1))
             home = (task + n) % blocks  # the block that passes on what concerns the whole piece
@@ -80,8 +88,11 @@ def repeated_keys(rows: DataFrame, column: str, blocks: int,
     def find(table: pa.Table) -> pa.Table:
         pa.default_memory_pool().release_unused()
         x = unpack(table, entry)
+        if short:
+            first = np.uint64(table.column("block")[0].as_py() & 0xFFFF) << np.uint64(48)
+            x["keys"] = first | x.pop("middles").astype(np.uint64) << np.uint64(16) | x.pop("ends")
         senders = table.column("other").to_numpy()
-        sizes = np.array([len(v.as_buffer()) // 8 for v in table.column("keys")], dtype=np.int64)
+        sizes = np.array([len(v.as_buffer()) // 8 for v in table.column("places")], dtype=np.int64)
         order = np.argsort(x["keys"], kind="stable")
         keys = x["keys"][order]
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
