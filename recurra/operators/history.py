@@ -16,8 +16,8 @@ def _require_columns(df: DataFrame, names: list[str]) -> None:
         raise ValueError(f"history is missing columns {missing}")
 
 
-def typed_history(raw: DataFrame) -> DataFrame:
-    """The eight expense columns with their declared types; an absent label becomes null."""
+def typed_history(raw: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """The eight expense columns with their declared types (and ``keep``); an absent label becomes null."""
     _require_columns(raw, ["id", "amount", "category", "date", "description", "user"])
     cols = []
     for f in EXPENSE_SCHEMA.fields:
@@ -25,7 +25,7 @@ def typed_history(raw: DataFrame) -> DataFrame:
             cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def _conformed_columns(date: Column) -> list[Column]:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recurra.functions import dates
-from recurra.operators import history
-from recurra.schema import EXPENSE_COLUMNS
+from recurra.operators import merging
 from recurra.session import new_work_dir
 from recurra.sources import csv_history, responses, sinks
-from recurra.sources.tables import expense_history, read_table
+from recurra.sources.tables import expense_history, history_records, read_table
+from recurra.sources.versions import HistoryTable
 
 
 def classified_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,46 +27,18 @@ def response_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return responses.quality_report(classified_responses(spark, folder))
 
 
-def upsert_by_id(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The current state of every expense id found in the stored history or fetched answers.
+def refresh_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merges the fetched expenses into the history by id, as the next version of the history in ``target``.
 
-    A fetched row wins over stored rows, the latest fetch (then larger fetch
-    id, then larger position) over older ones.  Among stored copies of an id,
-    a labelled one wins, then the greatest description, amount, category,
-    date and user (nulls lowest).  One aggregation keyed by id picks the
-    winner with a struct maximum, so a heavily repeated id costs one partial
-    maximum per task.
+    Jobs that are given that folder read the new version from then on. To replace the history of
+    ``folder`` itself, name it as target; by default the version goes to a new folder below the work root.
     """
-    s = history.typed_history(stored).withColumn(
-        "amount", F.nanvl(F.col("amount"), F.lit(None).cast("double")))
-    s_rank = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("at"),
-                      F.lit(None).cast("bigint").alias("fid"), F.lit(None).cast("int").alias("pos"),
-                      F.col("monthly").isNotNull().alias("labelled"), F.col("description").alias("d"),
-                      F.col("amount").alias("a"), F.col("category").alias("c"), F.col("date").alias("dt"),
-                      F.col("user").alias("u"))
-    f_rank = F.struct(F.lit(1).alias("src"), F.col("fetched_at").alias("at"), F.col("fetch_id").alias("fid"),
-                      F.col("position").alias("pos"), F.lit(None).cast("boolean").alias("labelled"),
-                      F.lit(None).cast("string").alias("d"), F.lit(None).cast("double").alias("a"),
-                      F.lit(None).cast("string").alias("c"), F.lit(None).cast("string").alias("dt"),
-                      F.lit(None).cast("string").alias("u"))
-    payload = ["amount", "category", "date", "description", "monthly", "user"]
-    cand = (s.select("id", s_rank.alias("_rank"), *payload)
-            .unionByName(fetched.where(F.col("id").isNotNull())
-                         .select("id", f_rank.alias("_rank"),
-                                 F.nanvl(F.col("amount"), F.lit(None).cast("double")).alias("amount"),
-                                 "category", "date", "description", "monthly", "user")))
-    best = cand.groupBy("id").agg(F.max(F.struct("_rank", *payload)).alias("_b"))
-    return best.select(
-        "id", *[F.col(f"_b.{c}").alias(c) for c in ["amount", "category", "date", "description", "monthly"]],
-        dates.valid_year_month(F.col("_b.date")).alias("yearMonth"), F.col("_b.user").alias("user"))
-
-
-def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Upserts freshly fetched expenses into the history by id and writes the new history table."""
+    target = target or new_work_dir(spark, "history")
     c = classified_responses(spark, folder)
-    fetched = responses.flatten(c)
-    merged = upsert_by_id(expense_history(spark, folder), fetched).select(*EXPENSE_COLUMNS)
-    return sinks.materialise(merged, "history")
+    sinks.materialise(responses.quarantine(c), "responses_quarantine")
+    rows = history_records(spark, folder).unionByName(merging.fetched(responses.flatten(c)))
+    HistoryTable(spark, target).replace(merging.latest(rows))
+    return expense_history(spark, target)
 
 
 def csv_history_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from recurra.operators.model_sql import PREDICT_BATCH_SQL
+
 _OUTCOME = """
 CASE WHEN status IS NULL OR status <> 200 THEN 'error_status'
      WHEN NOT coalesce(json_valid(body), false) THEN 'malformed'
@@ -74,3 +76,9 @@ SELECT id, amount, category, date, description, monthly,
        "user"
 FROM ranked WHERE rn = 1
 """
+
+#: Batch prediction over the merged history in place of the stored one.
+REFRESH_THEN_PREDICT_SQL = f"""
+WITH expense_history AS MATERIALIZED ({REFRESH_HISTORY_SQL})
+SELECT * FROM ({PREDICT_BATCH_SQL}) p
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.functions import flags
@@ -33,17 +35,25 @@ def update_messages(predictions: DataFrame, correlation_id: str) -> DataFrame:
         flags.update_message(F.lit(correlation_id), F.col("id"), F.col("occurs_monthly") == 1).alias("value"))
 
 
-def publish(messages: DataFrame, path: str, fmt: str = "json", mode: str = "append") -> None:
-    """Writes (key, value) messages to a sink; any file format Spark writes works here.
+@dataclass(frozen=True)
+class MessageSink:
+    """Where messages go: any format that Spark writes, with its options.
 
-    Publishing is a no-op on an empty frame, so nothing is emitted when there
-    is nothing to predict.
+    File formats take ``path``. Others, such as ``kafka``, take what they need as options; key and
+    value are text, as message brokers expect.
     """
-    messages.write.mode(mode).format(fmt).save(path)
+    format: str = "json"
+    path: str | None = None
+    options: dict[str, str] = field(default_factory=dict)
+
+    def write(self, messages: DataFrame, mode: str = "append") -> None:
+        writer = messages.write.format(self.format).mode(mode).options(**self.options)
+        writer.save(self.path) if self.path else writer.save()
 
 
 def publish_updates(spark: SparkSession, predictions: DataFrame, correlation_id: str,
-                    job: str = "update_events") -> str:
-    path = new_work_dir(spark, job)
-    publish(update_messages(predictions, correlation_id), path)
-    return path
+                    sink: MessageSink | None = None) -> DataFrame:
+    """Publishes one update message per prediction and returns the messages."""
+    messages = update_messages(predictions, correlation_id)
+    (sink or MessageSink(path=new_work_dir(spark, "update_events"))).write(messages)
+    return messages

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.schema import TABLE_SCHEMAS
+from recurra.operators import merging
+from recurra.schema import EXPENSE_COLUMNS, TABLE_SCHEMAS
+from recurra.sources.versions import HistoryTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,5 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def history_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored expenses with their origins: the current version where the folder holds versions, else the plain table."""
+    table = HistoryTable(spark, folder)
+    version = table.current()
+    return table.records(version) if version else merging.with_origin(read_table(spark, folder, "expense_history"))
+
+
 def expense_history(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "expense_history")
+    """The stored expenses, as the last job that replaced the folder's history left them."""
+    return history_records(spark, folder).select(*EXPENSE_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurra.functions import flags
-from recurra.operators import linear
+from recurra.operators import linear, merging
 from recurra.plans import request_jobs
 from recurra.plans.model_jobs import batch_predictions
-from recurra.schema import BATCH_REQUEST_SCHEMA, PREDICTION_REQUEST_SCHEMA, RESPONSE_SCHEMA
+from recurra.schema import BATCH_REQUEST_SCHEMA, EXPENSE_COLUMNS, PREDICTION_REQUEST_SCHEMA, RESPONSE_SCHEMA
 from recurra.session import new_work_dir
 from recurra.sources import responses, sinks
-from recurra.sources.tables import expense_history, read_table, table_path
+from recurra.sources.tables import expense_history, history_records, read_table, table_path
+from recurra.sources.versions import HistoryTable
 
-# Answered requests are kept in this many partitions by a hash of their key, so that a
-# micro-batch only reads those its own requests fall into.
-SEEN_BUCKETS = 64
+# Keyed state lies on the executors' disks and in the checkpoint, not in their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 REQUEST_KEY = request_jobs.REQUEST_KEY + ["online"]
 
@@ -66,6 +69,21 @@ def table_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], paths: StreamPaths, available_now: bool) -> StreamingQuery:
+    """Starts a query that hands each micro-batch to ``process``; the session's own settings stay as they are."""
+    conf = stream.sparkSession.conf
+    before = {k: conf.get(k, None) for k in STATE_STORE}
+    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    for k, v in STATE_STORE.items():
+        conf.set(k, v)
+    try:
+        return w.start()  # a query keeps the settings that it was started with
+    finally:
+        for k, v in before.items():
+            conf.unset(k) if v is None else conf.set(k, v)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception():
@@ -92,9 +110,7 @@ def start_response_ingest(spark: SparkSession, source: str, paths: StreamPaths,
         finally:
             c.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _start(stream, process, paths, available_now)
 
 
 def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +120,39 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, paths, "rows", FLAT_SCHEMA)
 
 
+def start_history_refresh(spark: SparkSession, source: str, table: HistoryTable, paths: StreamPaths,
+                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Merges API answers into the history as they arrive; quarantines rejected answers.
+
+    Each micro-batch makes one new version of ``table``. Answers may arrive in any order and twice.
+    The version remembers the batch, so that one which is replayed after a stop isn't merged again.
+    """
+    stream = table_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        c = responses.classify(batch).persist()
+        try:
+            _write_batch(responses.quarantine(c), paths, "quarantine", batch_id)
+            table.merge(merging.fetched(responses.flatten(c)), paths.root, batch_id)
+        finally:
+            c.unpersist()
+
+    return _start(stream, process, paths, available_now)
+
+
+def stream_refresh_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Runs the answer stream over the stored answers to completion and returns the history it leaves.
+
+    The history is kept in ``target`` (see ``refresh_history``); jobs that are given that folder see
+    each micro-batch's version as soon as it is complete.
+    """
+    paths = StreamPaths(new_work_dir(spark, "stream_refresh_history"))
+    table = HistoryTable(spark, target or paths.root)
+    table.replace(merging.latest(history_records(spark, folder)))
+    _run(start_history_refresh(spark, table_path(folder, "expense_responses"), table, paths))
+    return table.records().select(*EXPENSE_COLUMNS)
+
+
 # --- single-expense requests ------------------------------------------------------------
 
 RESULT_SCHEMA = "correlationId STRING, id STRING, online BOOLEAN, monthly BOOLEAN"
@@ -111,50 +160,28 @@ ANSWER_SCHEMA = "correlationId STRING, expenseId STRING, monthly INT"
 REJECTED_SCHEMA = "correlationId STRING, id STRING, reasons ARRAY<STRING>"
 
 
-def _unanswered(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFrame:
-    """The distinct requests that no earlier micro-batch has seen, however long ago; remembers them."""
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(SEEN_BUCKETS)).cast("int")
-    fresh = batch.dropDuplicates(REQUEST_KEY).withColumn("bucket", bucket)
-    if batch_id:
-        buckets = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-        # A replayed batch must not find itself among the earlier ones.
-        seen = (spark.read.option("basePath", paths.output("seen"))
-                .schema(batch.select(*REQUEST_KEY).schema.add("batch", "long").add("bucket", "integer"))
-                .parquet(paths.output("seen"))
-                .where((F.col("batch") < batch_id) & F.col("bucket").isin(buckets)).alias("s"))
-        same = F.col("f.bucket") == F.col("s.bucket")
-        for c in REQUEST_KEY:
-            same = same & F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
-        fresh = fresh.alias("f").join(seen, same, "left_anti")
-    fresh = fresh.persist()
-    (fresh.select(*REQUEST_KEY, "bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{paths.output('seen')}/batch={batch_id}"))
-    return fresh
-
-
 def start_request_stream(spark: SparkSession, source: str, history_rows: DataFrame, model,
                          paths: StreamPaths, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Classifies single-expense requests; answers online callers, publishes updates for the rest.
 
     Requests may arrive in any order and late. Each distinct one is answered once, also when it is
-    delivered again days later.
+    delivered again days later: the stream's state remembers it by its key, so a micro-batch only
+    looks up its own requests, however many were answered before.
 
     The stored-side aggregates are built once, written, and shared by every
     micro-batch, so a batch costs in proportion to its requests.
     """
     index = request_jobs.stored_index(history_rows).materialised(
         lambda df, name: sinks.materialise(df, name))
-    stream = table_stream(spark, source, PREDICTION_REQUEST_SCHEMA, max_files_per_trigger)
+    stream = table_stream(spark, source, PREDICTION_REQUEST_SCHEMA, max_files_per_trigger).dropDuplicates(REQUEST_KEY)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unanswered(batch, paths, batch_id)
-        v = request_jobs.validate(fresh.drop("bucket")).persist()
+        v = request_jobs.validate(batch).persist()
         try:
             _write_batch(v.where(~F.col("accepted")).select("correlationId", "id", "reasons"),
                          paths, "quarantine", batch_id)
-            acc = v.where(F.col("accepted")).select(*REQUEST_KEY).dropDuplicates(REQUEST_KEY)
+            acc = v.where(F.col("accepted")).select(*REQUEST_KEY)
             scored = request_jobs.score_requests(acc, None, ["correlationId", "id", "online"], index=index)
             preds = linear.predict(model, scored).select(
                 "correlationId", "id", "online", (F.col("occurs_monthly") == 1).alias("monthly"))
@@ -171,11 +198,8 @@ def start_request_stream(spark: SparkSession, source: str, history_rows: DataFra
             preds.unpersist()
         finally:
             v.unpersist()
-            fresh.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _start(stream, process, paths, available_now)
 
 
 def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +208,7 @@ def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
     model = linear.fixed_model(read_table(spark, folder, "model_terms"))
     _run(start_request_stream(spark, table_path(folder, "prediction_requests"),
                               expense_history(spark, folder), model, paths))
-    return read_output(spark, paths, "results", RESULT_SCHEMA).dropDuplicates()
+    return read_output(spark, paths, "results", RESULT_SCHEMA)
 
 
 # --- batch requests -------------------------------------------------------------------------
@@ -238,9 +262,7 @@ def start_backfill_stream(spark: SparkSession, source: str, predictions: DataFra
         finally:
             out.unpersist()
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _start(stream, process, paths, available_now)
 
 
 def stream_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,16 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.operators import linear
+from recurra.operators import linear, merging
 from recurra.plans import ingest_jobs, model_jobs, request_jobs
 from recurra.sources import responses
-from recurra.sources.tables import expense_history, read_table
+from recurra.sources.tables import expense_history, history_records, read_table
+from recurra.sources.versions import HistoryTable
 from recurra.streaming import jobs
 from tests.conftest import assert_same_rows, folder, spark_rows
 
@@ -67,7 +69,7 @@ def test_request_stream_equals_batch_across_restart(spark, scale):
     _run_in_two_sessions_of_the_stream(
         lambda: jobs.start_request_stream(spark, src, history, model, paths, max_files_per_trigger=1),
         src, chunks)
-    got = jobs.read_output(spark, paths, "results", jobs.RESULT_SCHEMA).dropDuplicates()
+    got = jobs.read_output(spark, paths, "results", jobs.RESULT_SCHEMA)
     want = request_jobs.predict_requests(spark, f)
     g = set(spark_rows(got.select("correlationId", "id", F.col("monthly").cast("int")), None))
     w = set(spark_rows(want))
@@ -139,6 +141,41 @@ def test_late_requests_are_answered_and_redeliveries_publish_nothing(spark):
     assert len(got) == accepted.select(*jobs.REQUEST_KEY).distinct().count()
 
 
+def test_requests_that_differ_only_in_their_description_are_both_answered(spark):
+    f = folder("sf0.001")
+    one = next(r for r in pq.read_table(f"{f}/prediction_requests.parquet").to_pylist()
+               if r["date"] == "20200110" or (r["amount"] and r["date"] and len(r["date"]) == 8 and all(r.values())))
+    other = one | {"description": "made up for this test"}
+    schema = pq.read_schema(f"{f}/prediction_requests.parquet")
+    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    _add_files(src, [pa.Table.from_pylist(rows, schema) for rows in ([one, other], [other, one, one])], 0)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    model = linear.fixed_model(read_table(spark, f, "model_terms"))
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs._run(jobs.start_request_stream(spark, src, expense_history(spark, f), model, paths, max_files_per_trigger=1))
+    results = jobs.read_output(spark, paths, "results", jobs.RESULT_SCHEMA).collect()
+    assert [r.correlationId for r in results] == [one["correlationId"]] * 2
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_history_stream_equals_refresh_across_restart_and_order(spark, scale):
+    f = folder(scale)
+    src, chunks = _split_into_files(f"{f}/expense_responses.parquet", "fetched_at", 6)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp"))
+    table = HistoryTable(spark, paths.root)
+    table.replace(merging.latest(history_records(spark, f)))
+    # The newest answers come first, and one file is delivered twice.
+    _run_in_two_sessions_of_the_stream(
+        lambda: jobs.start_history_refresh(spark, src, HistoryTable(spark, paths.root), paths, max_files_per_trigger=1),
+        src, [*reversed(chunks), chunks[2]])
+    assert table.current().number == 8
+    assert_same_rows(spark_rows(expense_history(spark, paths.root)), spark_rows(ingest_jobs.refresh_history(spark, f)))
+    rejected = [r["fetch_id"] for r in jobs.read_output(spark, paths, "quarantine", jobs.QUARANTINE_SCHEMA).collect()]
+    c = ingest_jobs.classified_responses(spark, f)
+    assert set(rejected) == {r["fetch_id"] for r in responses.quarantine(c).collect()}
+
+
 def test_odd_amounts_and_repeated_keys_in_answers(spark):
     # Made-up answers.
     bodies = ['{"expenses": [{"id": "a", "amount": true}, {"id": "b", "amount": 2}, {"id": "c", "amount": "3.5"}]}',
