@@ -44,17 +44,18 @@ def _conformed_columns(date: Column) -> list[Column]:
     ]
 
 
-def split_conformed(history: DataFrame, keep_raw: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_conformed(history: DataFrame, keep_raw: bool = False, keep: list[str] | tuple = ()) -> tuple[DataFrame, DataFrame]:
     """(conformed rows, quarantined rows with a reason).
 
     A row is usable when its date is a valid calendar date written as eight
     digits yyyyMMdd.  The stored yearMonth is ignored and recomputed from the
     date.  Repeated rows stay.  With ``keep_raw`` the stored row is kept as a
-    struct column ``raw`` (for writing results back onto the stored rows).
+    struct column ``raw`` (for writing results back onto the stored rows);
+    ``keep`` names further columns that usable rows keep.
     """
-    h = typed_history(history).withColumn("_date", dates.parse_date("date"))
+    h = typed_history(history, keep).withColumn("_date", dates.parse_date("date"))
     raw = [raw_row().alias("raw")] if keep_raw else []
-    good = h.where(F.col("_date").isNotNull()).select(*_conformed_columns(F.col("_date")), *raw)
+    good = h.where(F.col("_date").isNotNull()).select(*_conformed_columns(F.col("_date")), *raw, *keep)
     bad = (h.where(F.col("_date").isNull())
            .withColumn("reason", F.when(F.col("date").isNull(), F.lit("date_null"))
                        .otherwise(F.lit("date_invalid")))
@@ -67,9 +68,9 @@ def raw_row() -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in EXPENSE_COLUMNS])
 
 
-def conform(history: DataFrame, keep_raw: bool = False) -> DataFrame:
+def conform(history: DataFrame, keep_raw: bool = False, keep: list[str] | tuple = ()) -> DataFrame:
     """Typed, normalised expense rows (rows without a usable date are set aside)."""
-    return split_conformed(history, keep_raw)[0]
+    return split_conformed(history, keep_raw, keep)[0]
 
 
 def since(conformed: DataFrame, start: str = HISTORY_START) -> DataFrame:

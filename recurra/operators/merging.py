@@ -8,7 +8,7 @@ can be added one by one, in any grouping, late or twice, with the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions import dates
@@ -34,15 +34,31 @@ def fetched(elements: DataFrame) -> DataFrame:
     return with_origin(elements.withColumnRenamed("year_month", "yearMonth"))
 
 
-def latest(rows: DataFrame) -> DataFrame:
+def latest(rows: DataFrame, per_answer: bool = False) -> DataFrame:
     """One record per id, the one that counts. Records without an id are left out; NaN amounts become null.
 
     A single aggregation keyed by id takes the greatest record, so an id that is stored or fetched
-    very often costs one partial maximum per task.
+    very often costs one partial maximum per task. With ``per_answer`` it is one record per id and
+    time of arrival: all that is needed to tell what counted at any time.
     """
     marked = rows.where(F.col("id").isNotNull()).withColumns(
         {"fetched": F.col("position").isNotNull(), "labelled": F.col("monthly").isNotNull(),
          "amount": F.nanvl("amount", F.lit(None).cast("double"))})
-    best = marked.groupBy("id").agg(F.max(F.struct(*_ORDER)).alias("_b"))
+    best = marked.groupBy("id", *(["fetched_at"] if per_answer else [])).agg(F.max(F.struct(*_ORDER)).alias("_b"))
     return best.select(*[F.col("id") if c == "id" else dates.valid_year_month("_b.date").alias(c) if c == "yearMonth"
                          else F.col(f"_b.{c}") for c in RECORD_COLUMNS])
+
+
+def timeline(rows: DataFrame) -> DataFrame:
+    """Every version of each expense and the time in which it was the one that counted.
+
+    Adds ``version`` (from 1 per id), ``valid_from`` (the arrival that began it, null if it was
+    stored) and ``valid_to`` (the arrival that ended it, null if it still counts). An answer that
+    confirms the current values begins no version; values that come back later do.
+    """
+    by_time = Window.partitionBy("id").orderBy(F.col("fetched_at").asc_nulls_first())
+    values = F.struct(*[c for c in EXPENSE_COLUMNS if c != "id"])
+    changed = latest(rows, per_answer=True).withColumn("_before", F.lag(values).over(by_time)).withColumn(
+        "_first", F.row_number().over(by_time) == 1).where(F.col("_first") | ~F.col("_before").eqNullSafe(values))
+    return changed.select(*EXPENSE_COLUMNS, F.row_number().over(by_time).alias("version"), F.col("fetched_at").alias("valid_from"),
+                          F.lead("fetched_at").over(by_time).alias("valid_to"))

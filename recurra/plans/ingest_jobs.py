@@ -41,6 +41,12 @@ def refresh_history(spark: SparkSession, folder: str, target: str | None = None)
     return expense_history(spark, target)
 
 
+def expense_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each expense, stored or fetched, with the time in which it counted."""
+    fetched = merging.fetched(responses.flatten(classified_responses(spark, folder)))
+    return merging.timeline(history_records(spark, folder).unionByName(fetched))
+
+
 def csv_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows from the CSV bodies of stored history exports."""
     return csv_history.parse_bodies(read_table(spark, folder, "history_files"))

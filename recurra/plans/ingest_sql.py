@@ -82,3 +82,30 @@ REFRESH_THEN_PREDICT_SQL = f"""
 WITH expense_history AS MATERIALIZED ({REFRESH_HISTORY_SQL})
 SELECT * FROM ({PREDICT_BATCH_SQL}) p
 """
+
+EXPENSE_VERSIONS_SQL = f"""
+WITH cand AS (
+  SELECT id, fetched_at, fetch_id, position, amount, category, date, description, monthly, "user" FROM ({_ELEMENTS}) x
+  UNION ALL
+  SELECT id, NULL, NULL, NULL, amount, category, date, description, monthly, "user" FROM expense_history
+),
+r AS (
+  SELECT id, fetched_at, category, date, description, monthly, "user",
+         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a,
+         row_number() OVER (PARTITION BY id, fetched_at ORDER BY fetch_id DESC NULLS LAST, position DESC NULLS LAST,
+           monthly IS NOT NULL DESC, description DESC NULLS LAST, CASE WHEN isnan(amount) THEN NULL ELSE amount END DESC NULLS LAST,
+           category DESC NULLS LAST, date DESC NULLS LAST, "user" DESC NULLS LAST, monthly DESC NULLS LAST) AS rn
+  FROM cand WHERE id IS NOT NULL
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at NULLS FIRST) AS k FROM r WHERE rn = 1),
+changed AS (
+  SELECT n.* FROM n LEFT JOIN n b ON b.id = n.id AND b.k = n.k - 1
+  WHERE b.id IS NULL OR (b.a, b.category, b.date, b.description, b.monthly, b."user")
+        IS DISTINCT FROM (n.a, n.category, n.date, n.description, n.monthly, n."user")
+)
+SELECT id, a AS amount, category, date, description, monthly,
+       CASE WHEN regexp_full_match(date, '[0-9]{{8}}') AND try_strptime(date, '%Y%m%d') IS NOT NULL
+            THEN CAST(substr(date, 1, 6) AS INTEGER) END AS "yearMonth",
+       "user", CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY k)
+"""

@@ -29,17 +29,26 @@ class VersionConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """``parts``: (folder, rows), the first one holding all rows and the others changes. ``batches``: the last batch merged from each stream."""
+    """``parts``: (folder, rows), the first one holding all rows and the others changes.
+
+    ``batches`` has the last batch merged from each stream, ``seen`` the latest arrival that streams reported.
+    """
     number: int = 0
     parts: tuple[tuple[str, int], ...] = ()
     batches: dict[str, int] = field(default_factory=dict)
+    seen: str | None = None
 
 
 class HistoryTable:
-    """The versions of the history kept in one folder. One job at a time may write to it."""
+    """The versions of the history kept in one folder. One job at a time may write to it.
+
+    With ``every_answer``, merging keeps what each answer said of an id, not only what counts now, so
+    that the history of any earlier time can be told (``merging.timeline``).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.root = spark, f"{folder.rstrip('/')}/expense_history.versions"
+    def __init__(self, spark: SparkSession, folder: str, every_answer: bool = False):
+        self.spark, self.root = spark, f"{folder.rstrip('/')}/expense_history.{'timeline' if every_answer else 'versions'}"
+        self.every_answer = every_answer
         self._made: set[str] = set()
         self._replaced: list[tuple[int, str]] = []
 
@@ -61,7 +70,7 @@ class HistoryTable:
             saved = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return Version(int(max(names).removesuffix(".json")), tuple(map(tuple, saved["parts"])), saved["batches"])
+        return Version(int(max(names).removesuffix(".json")), tuple(map(tuple, saved["parts"])), saved["batches"], saved["seen"])
 
     def records(self, version: Version | None = None) -> DataFrame:
         """The rows of a version (the current one by default) with their origins."""
@@ -72,26 +81,27 @@ class HistoryTable:
 
     def _merged(self, parts: tuple[tuple[str, int], ...]) -> DataFrame:
         tables = [self.spark.read.parquet(f"{self.root}/{name}") for name, _ in parts]
-        return tables[0] if len(tables) == 1 else merging.latest(reduce(DataFrame.unionByName, tables))
+        return tables[0] if len(tables) == 1 else merging.latest(reduce(DataFrame.unionByName, tables), self.every_answer)
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the next version; repeated rows stay as they are."""
         before = self.current() or Version()
-        return self._put(before, (self._written(rows.select(*merging.RECORD_COLUMNS)),), before.batches)
+        return self._put(before, (self._written(rows.select(*merging.RECORD_COLUMNS)),), before.batches, before.seen)
 
-    def merge(self, rows: DataFrame, stream: str | None = None, batch: int = 0) -> Version:
+    def merge(self, rows: DataFrame, stream: str | None = None, batch: int = 0, seen: str | None = None) -> Version:
         """Add records: of each id, the one that counts is in the next version.
 
-        A batch that was merged before, as its stream's number for it tells, changes nothing.
+        A batch that was merged before, as its stream's number for it tells, changes nothing. ``seen``
+        says that all answers up to that time (ISO text) are merged.
         """
         before = self.current()
         if before is None:
             raise FileNotFoundError(f"no version of the history in {self.root}")
         if stream is not None and before.batches.get(stream, -1) >= batch:
             return before
-        change = self._written(merging.latest(rows.select(*merging.RECORD_COLUMNS)))
+        change = self._written(merging.latest(rows.select(*merging.RECORD_COLUMNS), self.every_answer))
         batches = before.batches if stream is None else before.batches | {stream: batch}
-        return self._put(before, self._tidied((*before.parts, change)), batches)
+        return self._put(before, self._tidied((*before.parts, change)), batches, max(filter(None, (before.seen, seen)), default=None))
 
     def _written(self, rows: DataFrame) -> tuple[str, int]:
         name = f"rows/{uuid.uuid4().hex}"
@@ -108,13 +118,14 @@ class HistoryTable:
             return (self._written(self._merged(parts)),)
         return first, self._written(self._merged(tuple(changes)))
 
-    def _put(self, before: Version, parts: tuple[tuple[str, int], ...], batches: dict[str, int]) -> Version:
-        version = Version(before.number + 1, parts, batches)
+    def _put(self, before: Version, parts: tuple[tuple[str, int], ...], batches: dict[str, int],
+             seen: str | None = None) -> Version:
+        version = Version(before.number + 1, parts, batches, seen)
         path, fs = self._path(f"versions/{version.number:012}.json")
         draft, _ = self._path(f"versions/.{uuid.uuid4().hex}")
         stream = fs.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps({"parts": parts, "batches": batches}).encode()))
+            stream.write(bytearray(json.dumps({"parts": parts, "batches": batches, "seen": seen}).encode()))
         finally:
             stream.close()
         if fs.exists(path) or not fs.rename(draft, path):

@@ -73,7 +73,7 @@ def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], paths:
     """Starts a query that hands each micro-batch to ``process``; the session's own settings stay as they are."""
     conf = stream.sparkSession.conf
     before = {k: conf.get(k, None) for k in STATE_STORE}
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    w = stream.writeStream.foreachBatch(process).outputMode("update").option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     for k, v in STATE_STORE.items():
         conf.set(k, v)
@@ -133,7 +133,8 @@ def start_history_refresh(spark: SparkSession, source: str, table: HistoryTable,
         c = responses.classify(batch).persist()
         try:
             _write_batch(responses.quarantine(c), paths, "quarantine", batch_id)
-            table.merge(merging.fetched(responses.flatten(c)), paths.root, batch_id)
+            seen = c.agg(F.max("fetched_at").cast("string")).first()[0]
+            table.merge(merging.fetched(responses.flatten(c)), paths.root, batch_id, seen)
         finally:
             c.unpersist()
 
@@ -160,6 +161,20 @@ ANSWER_SCHEMA = "correlationId STRING, expenseId STRING, monthly INT"
 REJECTED_SCHEMA = "correlationId STRING, id STRING, reasons ARRAY<STRING>"
 
 
+def _write_predictions(preds: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+    """The results of a batch, the answers to online callers and the update events for the rest."""
+    preds = preds.persist()
+    try:
+        _write_batch(preds, paths, "results", batch_id)
+        _write_batch(preds.where(F.col("online")).select(
+            "correlationId", F.col("id").alias("expenseId"), F.col("monthly").cast("int").alias("monthly")),
+            paths, "answers", batch_id)
+        _write_batch(preds.where(~F.col("online")).select(F.col("id").alias("key"), flags.update_message(
+            F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value")), paths, "events", batch_id)
+    finally:
+        preds.unpersist()
+
+
 def start_request_stream(spark: SparkSession, source: str, history_rows: DataFrame, model,
                          paths: StreamPaths, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
@@ -183,19 +198,8 @@ def start_request_stream(spark: SparkSession, source: str, history_rows: DataFra
                          paths, "quarantine", batch_id)
             acc = v.where(F.col("accepted")).select(*REQUEST_KEY)
             scored = request_jobs.score_requests(acc, None, ["correlationId", "id", "online"], index=index)
-            preds = linear.predict(model, scored).select(
-                "correlationId", "id", "online", (F.col("occurs_monthly") == 1).alias("monthly"))
-            preds = preds.persist()
-            _write_batch(preds, paths, "results", batch_id)
-            _write_batch(preds.where(F.col("online")).select(
-                "correlationId", F.col("id").alias("expenseId"), F.col("monthly").cast("int").alias("monthly")),
-                paths, "answers", batch_id)
-            offline = preds.where(~F.col("online")).select(
-                "correlationId", "id", F.col("monthly").cast("int").alias("occurs_monthly"))
-            events = offline.select(F.col("id").alias("key"), flags.update_message(
-                F.col("correlationId"), F.col("id"), F.col("occurs_monthly") == 1).alias("value"))
-            _write_batch(events, paths, "events", batch_id)
-            preds.unpersist()
+            _write_predictions(linear.predict(model, scored).select(
+                "correlationId", "id", "online", (F.col("occurs_monthly") == 1).alias("monthly")), paths, batch_id)
         finally:
             v.unpersist()
 
@@ -211,6 +215,77 @@ def stream_predict(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, paths, "results", RESULT_SCHEMA)
 
 
+# --- requests against the history of their time -------------------------------------------
+
+LIVE_SCHEMA = "correlationId STRING, id STRING, online BOOLEAN, history_rows BIGINT, monthly BOOLEAN"
+WAITING_SCHEMA = ", ".join(f"{c} {'DOUBLE' if c == 'amount' else 'BOOLEAN' if c == 'online' else 'STRING'}" for c in REQUEST_KEY) + ", at TIMESTAMP"
+
+
+def _waiting(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """The requests that a micro-batch left unanswered."""
+    if batch_id < 0:
+        return spark.createDataFrame([], WAITING_SCHEMA)
+    return spark.read.schema(WAITING_SCHEMA).parquet(f"{paths.output('waiting')}/batch={batch_id}")
+
+
+def answer_waiting(waiting: DataFrame, table: HistoryTable, model, paths: StreamPaths, batch_id: int, all_answers_in: bool = False) -> None:
+    """Answers the requests whose history is complete, and writes the others down for the next batch.
+
+    A request waits until the answers that arrived before it are merged, which is certain once a
+    later one is. With ``all_answers_in``, no more answers will come, and none waits.
+    """
+    version = table.current()
+    ready = F.lit(True) if all_answers_in else F.col("at") < F.lit(version.seen).cast("timestamp")
+    _write_batch(waiting.where(~F.coalesce(ready, F.lit(False))), paths, "waiting", batch_id)
+    versions = merging.timeline(table.records(version))
+    _write_predictions(request_jobs.predict_at_arrival(waiting.where(ready), versions, model), paths, batch_id)
+
+
+def start_live_predictions(spark: SparkSession, source: str, table: HistoryTable, model, paths: StreamPaths,
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Classifies requests from a stream against the history as it stood when each arrived.
+
+    ``table`` keeps every answer, merged meanwhile by ``start_history_refresh``. Either stream may be
+    ahead: a request waits for the answers before it, and answers after it never change its result. The
+    stream's state counts deliveries by request, so a redelivery is neither answered nor rejected again.
+    """
+    # The current time is one for each micro-batch, and the same if the batch is replayed.
+    stream = table_stream(spark, source, PREDICTION_REQUEST_SCHEMA, max_files_per_trigger).withColumn("_now", F.current_timestamp())
+    deliveries = stream.groupBy(*REQUEST_KEY).agg(F.min("received_at").alias("at"), F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        v = request_jobs.validate(batch).persist()
+        try:
+            _write_batch(v.where(~F.col("accepted")).select("correlationId", "id", "reasons"), paths, "quarantine", batch_id)
+            fresh = v.where(F.col("accepted")).select(*REQUEST_KEY, "at")
+            answer_waiting(_waiting(spark, paths, batch_id - 1).unionByName(fresh), table, model, paths, batch_id)
+        finally:
+            v.unpersist()
+
+    return _start(deliveries.where("_first = _last").drop("_first", "_last"), process, paths, available_now)
+
+
+def last_batch(spark: SparkSession, paths: StreamPaths, name: str) -> int:
+    """The number of the last micro-batch that wrote an output, -1 if none did."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(paths.output(name))
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), default=-1)
+
+
+def stream_predict_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the answer stream and the request stream to completion; returns the results."""
+    answers, requests = (StreamPaths(new_work_dir(spark, f"stream_predict_live_{k}")) for k in ("answers", "requests"))
+    model = linear.fixed_model(read_table(spark, folder, "model_terms"))
+    table = HistoryTable(spark, answers.root, every_answer=True)
+    table.replace(merging.latest(history_records(spark, folder), per_answer=True))
+    _run(start_history_refresh(spark, table_path(folder, "expense_responses"), table, answers))
+    _run(start_live_predictions(spark, table_path(folder, "prediction_requests"), table, model, requests))
+    last = last_batch(spark, requests, "waiting")
+    answer_waiting(_waiting(spark, requests, last), table, model, requests, last + 1, all_answers_in=True)
+    return read_output(spark, requests, "results", LIVE_SCHEMA)
+
+
 # --- batch requests -------------------------------------------------------------------------
 
 BACKFILL_SCHEMA = "correlationId STRING, id STRING, monthly BOOLEAN"
