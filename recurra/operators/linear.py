@@ -47,8 +47,13 @@ def margin_column(weights: dict[str, float]) -> Column:
 
 
 def fixed_model(terms: DataFrame) -> PipelineModel:
+    """The model that a table of terms describes."""
+    return linear_model(read_terms(terms))
+
+
+def linear_model(weights: dict[str, float]) -> PipelineModel:
     """A pipeline model adding ``margin`` and ``prediction`` (1.0 when margin > 0)."""
-    m = margin_sql(read_terms(terms))
+    m = margin_sql(weights)
     stmt = (f"SELECT *, CAST(({m}) AS DOUBLE) AS margin, "
             f"CASE WHEN ({m}) > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM __THIS__")
     return PipelineModel(stages=[SQLTransformer(statement=stmt)])

@@ -2,8 +2,8 @@
 
 The classifier is specified as a network with identity activations, which
 collapses to one affine map followed by a logistic output: a regularised
-logistic regression.  Spark ML's ``LogisticRegression`` is used with the L2
-penalty scaled the way a mini-batch solver applies it (penalty / 200 rows).
+logistic regression (``logistic``), with the L2 penalty scaled the way a
+mini-batch solver applies it (penalty / 200 rows).
 
 Scale: feature rows repeat heavily (35 binary flags), so every fit runs on
 distinct (flags, label) patterns weighted by their row counts.  Identical rows
@@ -15,27 +15,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions import flags
+from recurra.operators import linear, logistic
 from recurra.schema import FEATURE_NAMES
 
 SEED = 100
 TEST_FRACTION = 0.2
-# The specified network: hidden layers (5, 5), L2 penalty 0.1, 1,000 iterations.
-HIDDEN_LAYERS = (5, 5)
+# The specified network has hidden layers (5, 5) and an L2 penalty of 0.1.
 L2_PENALTY = 0.1
-MAX_ITER = 1000
-# Its grid search: layers {(5, 5), (9, 9)} x L2 {0.01, 0.1}, 500 iterations, 5 folds.
+# Its grid search: layers {(5, 5), (9, 9)} x L2 {0.01, 0.1}, 5 folds.
 GRID_LAYERS = [(5, 5), (9, 9)]
 GRID_L2 = [0.01, 0.1]
-GRID_MAX_ITER = 500
 FOLDS = 5
 # The specified penalty applies per mini-batch of 200 rows.
 MINI_BATCH = 200
@@ -129,28 +124,23 @@ def weighted_patterns(split_rows: DataFrame) -> DataFrame:
     return split_rows.groupBy(*FEATURE_NAMES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def classifier(l2: float = L2_PENALTY, max_iter: int = MAX_ITER) -> Pipeline:
-    """Assembler plus L2-regularised logistic regression on the 35 flags (weighted)."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                           regParam=l2 / MINI_BATCH, elasticNetParam=0.0, standardization=False,
-                           maxIter=max_iter, tol=1e-6),
-    ])
-
-
 def require_both_labels(counts: dict[int, int]) -> None:
     if counts.get(0, 0) == 0 or counts.get(1, 0) == 0:
         raise ValueError("training needs labelled rows of both classes (monthly true and false)")
 
 
-def fit(train_rows: DataFrame, l2: float = L2_PENALTY, max_iter: int = MAX_ITER) -> PipelineModel:
+def as_model(weights: np.ndarray) -> PipelineModel:
+    """A pipeline model of fitted weights, the intercept last."""
+    return linear.linear_model(dict(zip([*FEATURE_NAMES, linear.INTERCEPT], map(float, weights))))
+
+
+def fit(train_rows: DataFrame, l2: float = L2_PENALTY) -> PipelineModel:
     """Fits the classifier on training rows, collapsed to weighted patterns first."""
     # Distinct flag patterns are few (bounded by the flag combinations that occur), so a
-    # handful of partitions keeps each solver iteration to a few small tasks.
-    patterns = weighted_patterns(train_rows).coalesce(4).cache()
+    # handful of partitions keeps each pass to a few small tasks.
+    patterns = weighted_patterns(train_rows).withColumn("part", F.lit(0)).coalesce(4).cache()
     try:
-        return classifier(l2, max_iter).fit(patterns)
+        return as_model(logistic.newton(patterns, FEATURE_NAMES, [logistic.Fit(l2 / MINI_BATCH)])[0])
     finally:
         patterns.unpersist()
 
@@ -178,18 +168,15 @@ def grid_search(rows: DataFrame, seed: int = SEED) -> tuple[list[dict], Pipeline
     first grid point wins a tie.
     """
     require_both_labels(label_counts(rows))
-    data = fold_patterns(rows, seed).coalesce(4).cache()
+    data = fold_patterns(rows, seed).withColumnRenamed("fold", "part").coalesce(4).cache()
     try:
-        pipe = classifier(GRID_L2[0], GRID_MAX_ITER)
-        lr = pipe.getStages()[1]
-        grid = ParamGridBuilder().addGrid(lr.regParam, [l2 / MINI_BATCH for l2 in GRID_L2]).build()
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
-                                                      metricName="accuracy", weightCol="weight")
-        # The folds' fits are independent small jobs; run them side by side.
-        cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                            numFolds=FOLDS, foldCol="fold", seed=seed, parallelism=FOLDS)
-        cv_model = cv.fit(data)
-        acc = dict(zip(GRID_L2, cv_model.avgMetrics))
+        # All folds and penalties are fitted in the same passes; a last fit per penalty has all rows.
+        settings = [(k, i) for k in range(FOLDS) for i in range(len(GRID_L2))]
+        fits = [logistic.Fit(GRID_L2[i] / MINI_BATCH, frozenset(range(FOLDS)) - {k}) for k, i in settings]
+        weights = logistic.newton(data, FEATURE_NAMES, fits + [logistic.Fit(l2 / MINI_BATCH) for l2 in GRID_L2])
+        right = F.sum(F.when(F.col("occurs_monthly") == F.col("label"), F.col("weight")).otherwise(0)) / F.sum("weight")
+        held_out = logistic.predicted(data, FEATURE_NAMES, dict(zip(settings, weights))).groupBy("model", "part").agg(right.alias("accuracy"))
+        acc = {GRID_L2[r["model"]]: r["mean"] for r in held_out.groupBy("model").agg(F.avg("accuracy").alias("mean")).collect()}
     finally:
         data.unpersist()
     results = []
@@ -200,6 +187,38 @@ def grid_search(rows: DataFrame, seed: int = SEED) -> tuple[list[dict], Pipeline
     best = max(range(len(results)), key=lambda i: (results[i]["mean_accuracy"], -i))
     for i, r in enumerate(results):
         r["best"] = i == best
-    all_rows = rows.select(*FEATURE_NAMES, "label")
-    best_model = fit(all_rows, results[best]["l2"], GRID_MAX_ITER)
-    return results, best_model
+    return results, as_model(weights[len(settings) + GRID_L2.index(results[best]["l2"])])
+
+
+def backtest(feature_rows: DataFrame, current: dict[str, float]) -> DataFrame:
+    """How models trained on the years before would have done in each year, next to a current one.
+
+    ``feature_rows`` are labelled and have ``year``; ``current`` has the weights of the current model. A
+    year is left out if the years before it don't hold both labels. The rows are collapsed once to
+    patterns by year, and the models of all years are fitted on these in the same passes.
+    """
+    patterns = feature_rows.groupBy(*FEATURE_NAMES, "label", F.col("year").alias("part")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")).coalesce(4).cache()
+    try:
+        years: dict[int, dict[int, float]] = {}
+        for r in patterns.groupBy("part", "label").agg(F.sum("weight").alias("n")).collect():  # two rows a year
+            years.setdefault(r["part"], {})[r["label"]] = r["n"]
+        before = {y: [sum(n.get(c, 0) for x, n in years.items() if x < y) for c in (0, 1)] for y in sorted(years)}
+        tested = [y for y, n in before.items() if all(n)]
+        fits = [logistic.Fit(L2_PENALTY / MINI_BATCH, frozenset(x for x in years if x < y)) for y in tested]
+        fitted = logistic.newton(patterns, FEATURE_NAMES, fits) if tested else []
+        own = np.array([current.get(n, 0.0) for n in [*FEATURE_NAMES, linear.INTERCEPT]])
+        models = {(y, 1): w for y, w in zip(tested, fitted)} | {(y, 0): own for y in tested}
+        p, y, w = F.col("occurs_monthly"), F.col("label"), F.col("weight")
+        hits = [r.asDict() for r in logistic.predicted(patterns, FEATURE_NAMES, models).groupBy("part", "model").agg(
+            F.sum(w * p * y).alias("tp"), F.sum(w * p).alias("found"), F.sum(w * y).alias("true")).collect()]
+    finally:
+        patterns.unpersist()
+
+    def ratio(a: float, b: float) -> float:
+        return a / b if b else 0.0
+    scores = {(h["part"], h["model"]): (ratio(h["tp"], h["found"]), ratio(h["tp"], h["true"]), ratio(2 * h["tp"], h["found"] + h["true"])) for h in hits}
+    return feature_rows.sparkSession.createDataFrame(
+        [(y, int(sum(before[y])), int(sum(years[y].values())), *scores[y, 0], *scores[y, 1]) for y in tested],
+        "year INT, train_rows BIGINT, test_rows BIGINT, current_precision DOUBLE, current_recall DOUBLE, current_f1 DOUBLE, "
+        "new_precision DOUBLE, new_recall DOUBLE, new_f1 DOUBLE")

@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.operators import linear, metrics, training
-from recurra.plans.feature_jobs import features_inference, features_training
+from recurra.operators import labels, linear, metrics, training
+from recurra.plans.feature_jobs import features_inference, features_training, usable_history
 from recurra.schema import FEATURE_NAMES
 from recurra.session import new_work_dir
 from recurra.sources import sinks
@@ -18,6 +18,11 @@ def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     return training.labelled(features_training(spark, folder))
 
 
+def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled expenses that most of their own series contradicts, to be corrected before training."""
+    return labels.suspect_labels(usable_history(spark, folder))
+
+
 def split_rows(spark: SparkSession, folder: str, seed: int = training.SEED) -> DataFrame:
     """Labelled rows with ``split`` (exact stratified 80/20), written as a table."""
     rows = labelled_rows(spark, folder)

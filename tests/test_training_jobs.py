@@ -4,10 +4,13 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from recurra.operators import training
+from recurra.operators import features, linear, logistic, metrics, training
 from recurra.plans import feature_jobs, model_jobs, training_jobs
 from recurra.schema import FEATURE_NAMES
 from tests.conftest import folder
@@ -169,3 +172,44 @@ def test_a_saved_model_is_scored_from_its_path(spark):
     assert scored
     with pytest.raises(Exception, match="exist"):
         training_jobs.train_model(spark, folder("sf0.001"), model_path=path)
+
+
+def _patterns(spark, seed, n, names):
+    r = np.random.default_rng(seed)
+    x = r.integers(0, 2, (n, len(names)))
+    y = r.random(n) < 1 / (1 + np.exp(-(x @ np.linspace(-3, 3, len(names)) + 0.5)))
+    rows = [(*map(int, v), int(t), float(w), int(p)) for v, t, w, p in zip(x, y, r.integers(1, 9, n), r.integers(0, 3, n))]
+    return spark.createDataFrame(rows, [*names, "label", "weight", "part"])
+
+
+def test_newton_fits_equal_those_of_spark_ml_in_few_passes(spark, monkeypatch):
+    names = ["a", "b", "c", "d"]
+    rows = _patterns(spark, 4, 300, names).cache()
+    monkeypatch.setattr(logistic, "MOST_PASSES", 9)
+    fits = [logistic.Fit(5e-4), logistic.Fit(0.05, frozenset({0, 2})), logistic.Fit(0.05, frozenset({7}))]
+    got = logistic.newton(rows, names, fits)
+    for fit, w in zip(fits[:2], got):
+        own = rows if fit.parts is None else rows.where(F.col("part").isin(list(fit.parts)))
+        m = LogisticRegression(weightCol="weight", regParam=fit.penalty, standardization=False, tol=1e-12, maxIter=500).fit(
+            VectorAssembler(inputCols=names, outputCol="features").transform(own))
+        assert w == pytest.approx([*m.coefficients, m.intercept], abs=1e-4)
+    assert not got[2].any()
+
+
+def test_backtest_trains_each_year_on_the_years_before(spark):
+    f = folder("sf0.001")
+    got = {r["year"]: r.asDict() for r in model_jobs.model_backtest(spark, f).collect()}
+    feats = features.build_features(feature_jobs.usable_history(spark, f), training=True, extra=["year_month"])
+    rows = training.labelled(feats).withColumn("year", F.floor(F.col("year_month") / 100)).cache()
+    counts = {(r["year"], r["label"]): r["count"] for r in rows.groupBy("year", "label").count().collect()}
+    years = sorted({y for y, _ in counts})
+    assert sorted(got) == [y for y in years if all(any(x < y and c == k for x, c in counts) for k in (0, 1))]
+    current = model_jobs.terms_model(spark, f)
+    for year in sorted(got)[-2:]:
+        test, train = rows.where(F.col("year") == year), rows.where(F.col("year") < year)
+        assert (got[year]["train_rows"], got[year]["test_rows"]) == (train.count(), test.count())
+        for name, model in (("current", current), ("new", training.fit(train))):
+            want = [r["value"] for r in metrics.headline(linear.predict(model, test)).collect()]
+            assert [got[year][f"{name}_{k}"] for k in ("precision", "recall", "f1")] == pytest.approx(want)
+        if got[year]["train_rows"] >= 1000:
+            assert got[year]["new_f1"] >= got[year]["current_f1"] - 0.05
