@@ -8,14 +8,21 @@ function returning ``(status, body)``.  Calls run inside tasks with
 calls the API for its own rows, and the answers come back in the schema of
 the stored answer table, so ``responses.classify`` and ``responses.flatten``
 turn them into expense rows exactly as for stored answers.
+
+``expenses_api`` offers the same calls as a data source for ``spark.read``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import datetime as dt
+import hashlib
+import json
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
 from recurra.operators import history
 from recurra.schema import HISTORY_START, RESPONSE_SCHEMA
@@ -75,3 +82,64 @@ def download(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -
     return history.typed_history(flat.select(
         "id", "amount", "category", "date", "description", "monthly",
         F.col("year_month").alias("yearMonth"), "user"))
+
+
+@dataclass
+class UserPartition(InputPartition):
+    """The call for one user, made by one task."""
+    user: str
+
+
+class _AnswerReader(DataSourceReader):
+    def __init__(self, fetch: Fetch, users: list[str], date_gte: str):
+        self.fetch, self.users, self.date_gte = fetch, users, date_gte
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Turns filters on user and date_gte into what the API is asked for."""
+        for f in filters:
+            if isinstance(f, EqualTo) and f.attribute == ("date_gte",):
+                self.date_gte = f.value
+            elif isinstance(f, (EqualTo, In)) and f.attribute == ("user",):
+                named = [f.value] if isinstance(f, EqualTo) else list(f.value)
+                self.users = [u for u in named if self.users == ["all"] or u in self.users]
+            else:
+                yield f
+
+    def partitions(self) -> list[UserPartition]:
+        return [UserPartition(u) for u in dict.fromkeys(self.users)]
+
+    def read(self, partition: UserPartition) -> Iterator[tuple]:
+        if partition is None:  # no user is left to ask for
+            return
+        status, body = self.fetch(partition.user, self.date_gte)
+        now = dt.datetime.now(dt.timezone.utc)
+        name = json.dumps([partition.user, self.date_gte, now.isoformat()])
+        fetch_id = int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], signed=True)
+        yield fetch_id, partition.user, self.date_gte, now, status, body
+
+
+def expenses_api(fetch: Fetch, name: str = "expenses_api") -> type[DataSource]:
+    """A data source of API answers, in the schema of the stored answers, with a task for each user.
+
+    Register it once and read it like any other::
+
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+        spark.dataSource.register(expenses_api(fetch))
+        spark.read.format("expenses_api").option("users", '["ann", "bob"]').load()
+
+    Option ``users`` is a JSON list (by default one call for everyone), ``dateGte`` the start date.
+    Filters on ``user`` and ``date_gte`` narrow the calls down, for which Spark needs the setting above. Each evaluation calls the API again, so write the answers before using them twice.
+    """
+
+    class ExpensesApi(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self):
+            return RESPONSE_SCHEMA
+
+        def reader(self, schema) -> DataSourceReader:
+            return _AnswerReader(fetch, json.loads(self.options.get("users", '["all"]')), self.options.get("dateGte", HISTORY_START))
+
+    return ExpensesApi

@@ -55,6 +55,14 @@ def read_output(spark: SparkSession, paths: StreamPaths, name: str, schema: str)
         raise
 
 
+def last_batch(spark: SparkSession, paths: StreamPaths, name: str) -> int:
+    """The number of the last micro-batch that wrote an output, -1 if none did."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(paths.output(name))
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), default=-1)
+
+
 def table_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over a parquet table, stored as a folder of part files or as a single file."""
     reader = spark.readStream.schema(schema)
@@ -161,7 +169,19 @@ ANSWER_SCHEMA = "correlationId STRING, expenseId STRING, monthly INT"
 REJECTED_SCHEMA = "correlationId STRING, id STRING, reasons ARRAY<STRING>"
 
 
-def _write_predictions(preds: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+def _publish(events: DataFrame, paths: StreamPaths, batch_id: int, sink: sinks.MessageSink | None) -> None:
+    """Writes down a batch's events and, if there is a sink, sends them there once.
+
+    A batch that is replayed after its events were sent sends nothing. Only a stop while they are
+    being sent makes them go out again.
+    """
+    _write_batch(events, paths, "events", batch_id)
+    if sink and last_batch(events.sparkSession, paths, "sent") < batch_id:
+        sink.write(events.sparkSession.read.schema("key STRING, value STRING").parquet(f"{paths.output('events')}/batch={batch_id}"))
+        _write_batch(events.limit(0), paths, "sent", batch_id)
+
+
+def _write_predictions(preds: DataFrame, paths: StreamPaths, batch_id: int, sink: sinks.MessageSink | None = None) -> None:
     """The results of a batch, the answers to online callers and the update events for the rest."""
     preds = preds.persist()
     try:
@@ -169,16 +189,16 @@ def _write_predictions(preds: DataFrame, paths: StreamPaths, batch_id: int) -> N
         _write_batch(preds.where(F.col("online")).select(
             "correlationId", F.col("id").alias("expenseId"), F.col("monthly").cast("int").alias("monthly")),
             paths, "answers", batch_id)
-        _write_batch(preds.where(~F.col("online")).select(F.col("id").alias("key"), flags.update_message(
-            F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value")), paths, "events", batch_id)
+        _publish(preds.where(~F.col("online")).select(F.col("id").alias("key"), flags.update_message(
+            F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value")), paths, batch_id, sink)
     finally:
         preds.unpersist()
 
 
 def start_request_stream(spark: SparkSession, source: str, history_rows: DataFrame, model,
                          paths: StreamPaths, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Classifies single-expense requests; answers online callers, publishes updates for the rest.
+                         available_now: bool = True, sink: sinks.MessageSink | None = None) -> StreamingQuery:
+    """Classifies single-expense requests; answers online callers, publishes updates for the rest to ``sink``.
 
     Requests may arrive in any order and late. Each distinct one is answered once, also when it is
     delivered again days later: the stream's state remembers it by its key, so a micro-batch only
@@ -199,7 +219,7 @@ def start_request_stream(spark: SparkSession, source: str, history_rows: DataFra
             acc = v.where(F.col("accepted")).select(*REQUEST_KEY)
             scored = request_jobs.score_requests(acc, None, ["correlationId", "id", "online"], index=index)
             _write_predictions(linear.predict(model, scored).select(
-                "correlationId", "id", "online", (F.col("occurs_monthly") == 1).alias("monthly")), paths, batch_id)
+                "correlationId", "id", "online", (F.col("occurs_monthly") == 1).alias("monthly")), paths, batch_id, sink)
         finally:
             v.unpersist()
 
@@ -228,7 +248,8 @@ def _waiting(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFram
     return spark.read.schema(WAITING_SCHEMA).parquet(f"{paths.output('waiting')}/batch={batch_id}")
 
 
-def answer_waiting(waiting: DataFrame, table: HistoryTable, model, paths: StreamPaths, batch_id: int, all_answers_in: bool = False) -> None:
+def answer_waiting(waiting: DataFrame, table: HistoryTable, model, paths: StreamPaths, batch_id: int,
+                   all_answers_in: bool = False, sink: sinks.MessageSink | None = None) -> None:
     """Answers the requests whose history is complete, and writes the others down for the next batch.
 
     A request waits until the answers that arrived before it are merged, which is certain once a
@@ -238,11 +259,12 @@ def answer_waiting(waiting: DataFrame, table: HistoryTable, model, paths: Stream
     ready = F.lit(True) if all_answers_in else F.col("at") < F.lit(version.seen).cast("timestamp")
     _write_batch(waiting.where(~F.coalesce(ready, F.lit(False))), paths, "waiting", batch_id)
     versions = merging.timeline(table.records(version))
-    _write_predictions(request_jobs.predict_at_arrival(waiting.where(ready), versions, model), paths, batch_id)
+    _write_predictions(request_jobs.predict_at_arrival(waiting.where(ready), versions, model), paths, batch_id, sink)
 
 
 def start_live_predictions(spark: SparkSession, source: str, table: HistoryTable, model, paths: StreamPaths,
-                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+                           sink: sinks.MessageSink | None = None) -> StreamingQuery:
     """Classifies requests from a stream against the history as it stood when each arrived.
 
     ``table`` keeps every answer, merged meanwhile by ``start_history_refresh``. Either stream may be
@@ -258,21 +280,13 @@ def start_live_predictions(spark: SparkSession, source: str, table: HistoryTable
         try:
             _write_batch(v.where(~F.col("accepted")).select("correlationId", "id", "reasons"), paths, "quarantine", batch_id)
             fresh = v.where(F.col("accepted")).select(*REQUEST_KEY, "at")
-            answer_waiting(_waiting(spark, paths, batch_id - 1).unionByName(fresh), table, model, paths, batch_id)
+            answer_waiting(_waiting(spark, paths, batch_id - 1).unionByName(fresh), table, model, paths, batch_id, sink=sink)
         finally:
             v.unpersist()
 
     return _start(deliveries.where("_first = _last").drop("_first", "_last"), process, paths, available_now)
 
 
-def last_batch(spark: SparkSession, paths: StreamPaths, name: str) -> int:
-    """The number of the last micro-batch that wrote an output, -1 if none did."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(paths.output(name))
-    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-    return max((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), default=-1)
-
-
 def stream_predict_live(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the answer stream and the request stream to completion; returns the results."""
     answers, requests = (StreamPaths(new_work_dir(spark, f"stream_predict_live_{k}")) for k in ("answers", "requests"))
@@ -319,7 +333,8 @@ def serve_backfill_requests(requests: DataFrame, predictions: DataFrame, slices:
 
 
 def start_backfill_stream(spark: SparkSession, source: str, predictions: DataFrame, paths: StreamPaths,
-                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+                          sink: sinks.MessageSink | None = None) -> StreamingQuery:
     """Serves batch-prediction requests: each gets the predictions of its user, or of everyone.
 
     ``predictions`` (id, user_id, occurs_monthly) covers all users and is
@@ -333,7 +348,7 @@ def start_backfill_stream(spark: SparkSession, source: str, predictions: DataFra
             _write_batch(out, paths, "results", batch_id)
             events = out.select(F.col("id").alias("key"), flags.update_message(
                 F.col("correlationId"), F.col("id"), F.col("monthly")).alias("value"))
-            _write_batch(events, paths, "events", batch_id)
+            _publish(events, paths, batch_id, sink)
         finally:
             out.unpersist()
 

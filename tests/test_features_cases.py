@@ -1,8 +1,10 @@
 """Hand-derived feature cases on small rows built here (all rows are made up for the tests)."""
 
+import random
+
 import pytest
 
-from recurra.operators import features, history
+from recurra.operators import features, history, matching
 from recurra.schema import EXPENSE_SCHEMA, FEATURE_NAMES, LAG_FLAGS
 
 USER = "gym.user@example.org"
@@ -124,6 +126,25 @@ def test_hot_key_candidate_cap_is_exact(spark):
     assert (r["sacsw1_m1"], r["sacsw2_m1"], r["sacsw3m_m1"], r["sac2m_m1"]) == (0, 0, 1, 0)
 
 
+def test_a_month_of_different_descriptions_is_counted_exactly(spark):
+    """Every payment of the key has a reference of its own; matches still count rows and words exactly."""
+    r = random.Random(6)
+    texts = [" ".join(r.sample(["rent", "flat", "garage", "march"], r.randrange(4))) + f" ref{i} no{r.randrange(400)}" for i in range(600)]
+    rows = [expense(i, f"2020{1 + i % 3:02d}{1 + i % 28:02d}", t) for i, t in enumerate(texts)]
+    u = history.usable(spark.createDataFrame(rows, EXPENSE_SCHEMA))
+    words = [set(t.split()) for t in texts]
+    counts = {(x["id"], x["lag"]): (x["n"], x["s"]) for x in matching.match_counts(u).collect()}
+    best = {(x["id"], x["lag"]): (x["best_peer_id"], x["shared"]) for x in matching.best_match(u).collect()}
+    for i in range(600):
+        for lag in range(1, 3):
+            peers = [j for j in range(600) if j % 3 == i % 3 - lag]
+            shared = {j: len(words[i] & words[j]) for j in peers}
+            assert counts[f"e{i}", lag] == (len(peers), sum(n > 0 for n in shared.values()))
+            if peers:
+                top = min(peers, key=lambda j: (-shared[j], j % 28, f"e{j}"))
+                assert best[f"e{i}", lag] == (f"e{top}", shared[top])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_flag_laws_on_stored_history(spark, scale):
     # At most one count flag per lag, sacd and sacd3 exclusive, every flag 0 or 1.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators import linear, merging
 from recurra.plans import ingest_jobs, model_jobs, request_jobs
-from recurra.sources import responses
+from recurra.sources import responses, sinks
 from recurra.sources.tables import expense_history, history_records, read_table
 from recurra.sources.versions import HistoryTable
 from recurra.streaming import jobs
@@ -158,6 +158,16 @@ def test_requests_that_differ_only_in_their_description_are_both_answered(spark)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
 
 
+def test_a_replayed_batch_sends_nothing_twice(spark, tmp_path):
+    paths = jobs.StreamPaths(str(tmp_path / "stream"))
+    sink = sinks.MessageSink("csv", str(tmp_path / "out"), {"sep": ";"})
+    for batch, key in [(0, "a"), (1, "b"), (1, "b"), (0, "a"), (2, "c")]:
+        events = spark.createDataFrame([(key, "{}")], "key string, value string")
+        jobs._publish(events, paths, batch, sink)
+    assert sorted(r[0] for r in spark.read.text(sink.path).collect()) == ["a;{}", "b;{}", "c;{}"]
+    assert jobs.read_output(spark, paths, "events", "key STRING, value STRING").count() == 3
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_history_stream_equals_refresh_across_restart_and_order(spark, scale):
     f = folder(scale)
