@@ -15,9 +15,15 @@ def classified_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.classify(read_table(spark, folder, "expense_responses"))
 
 
+def parsed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The classified answers with their parsed expenses, written once for jobs that use them twice."""
+    c = classified_responses(spark, folder).select("fetch_id", "fetched_at", "outcome", "items")
+    return sinks.materialise(c, "responses_parsed")
+
+
 def ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Flat expense rows from every accepted API answer; rejected answers are quarantined."""
-    c = classified_responses(spark, folder)
+    c = parsed_responses(spark, folder)
     sinks.materialise(responses.quarantine(c), "responses_quarantine")
     flat = responses.flatten(c).select(*responses.FLAT_COLUMNS)
     return sinks.materialise(flat, "responses_flat")
@@ -34,7 +40,7 @@ def refresh_history(spark: SparkSession, folder: str, target: str | None = None)
     ``folder`` itself, name it as target; by default the version goes to a new folder below the work root.
     """
     target = target or new_work_dir(spark, "history")
-    c = classified_responses(spark, folder)
+    c = parsed_responses(spark, folder)
     sinks.materialise(responses.quarantine(c), "responses_quarantine")
     rows = history_records(spark, folder).unionByName(merging.fetched(responses.flatten(c)))
     HistoryTable(spark, target).replace(merging.latest(rows))
