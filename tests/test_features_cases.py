@@ -126,8 +126,10 @@ def test_hot_key_candidate_cap_is_exact(spark):
     assert (r["sacsw1_m1"], r["sacsw2_m1"], r["sacsw3m_m1"], r["sac2m_m1"]) == (0, 0, 1, 0)
 
 
-def test_a_month_of_different_descriptions_is_counted_exactly(spark):
+@pytest.mark.parametrize("many", [3, 10_000])
+def test_a_month_of_different_descriptions_is_counted_exactly(spark, monkeypatch, many):
     """Every payment of the key has a reference of its own; matches still count rows and words exactly."""
+    monkeypatch.setattr(matching, "MANY_SETS", many)
     r = random.Random(6)
     texts = [" ".join(r.sample(["rent", "flat", "garage", "march"], r.randrange(4))) + f" ref{i} no{r.randrange(400)}" for i in range(600)]
     rows = [expense(i, f"2020{1 + i % 3:02d}{1 + i % 28:02d}", t) for i, t in enumerate(texts)]
