@@ -333,16 +333,20 @@ def attach_features(targets: DataFrame, features: DataFrame, exclude: bool = Fal
     return j.select(*keep, *lag_names, *flags.category_flags("_category"))
 
 
-def build_features(usable_rows: DataFrame, training: bool, extra: list[str] | tuple = ()) -> DataFrame:
+def build_features(usable_rows: DataFrame, training: bool, extra: list[str] | tuple = (),
+                   only: Column | None = None) -> DataFrame:
     """Feature rows for the usable history.
 
     Training: every row is a target and keeps its label.  Inference: only
     unlabelled rows are targets, and sesm only looks at other unlabelled
     rows; matches for the lag flags still come from every usable row.
     One output row per target row, repeats included.  ``extra`` target
-    columns are carried through to the output.
+    columns are carried through to the output.  Where ``only`` is given, rows
+    for which it isn't true are no targets; they still count as matches.
     """
     targets = usable_rows if training else usable_rows.where(F.col("monthly").isNull())
+    if only is not None:
+        targets = targets.where(only)
     profiles = keyed(targets).select(*PROFILE).distinct()
     feats = profile_features(profiles, usable_rows, "training" if training else "inference")
     label = ["monthly"] if training else []

@@ -8,7 +8,7 @@ can be added one by one, in any grouping, late or twice, with the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.functions import dates
@@ -41,12 +41,21 @@ def latest(rows: DataFrame, per_answer: bool = False) -> DataFrame:
     very often costs one partial maximum per task. With ``per_answer`` it is one record per id and
     time of arrival: all that is needed to tell what counted at any time.
     """
+    best = _greatest(rows, "id", *(["fetched_at"] if per_answer else []))
+    return best.select(*_values(RECORD_COLUMNS))
+
+
+def _greatest(rows: DataFrame, *by: str) -> DataFrame:
+    """The greatest record of each group, as ``_b``."""
     marked = rows.where(F.col("id").isNotNull()).withColumns(
         {"fetched": F.col("position").isNotNull(), "labelled": F.col("monthly").isNotNull(),
          "amount": F.nanvl("amount", F.lit(None).cast("double"))})
-    best = marked.groupBy("id", *(["fetched_at"] if per_answer else [])).agg(F.max(F.struct(*_ORDER)).alias("_b"))
-    return best.select(*[F.col("id") if c == "id" else dates.valid_year_month("_b.date").alias(c) if c == "yearMonth"
-                         else F.col(f"_b.{c}") for c in RECORD_COLUMNS])
+    return marked.groupBy(*by).agg(F.max(F.struct(*_ORDER)).alias("_b"))
+
+
+def _values(columns: list[str]) -> list[Column]:
+    return [F.col("id") if c == "id" else dates.valid_year_month("_b.date").alias(c) if c == "yearMonth"
+            else F.col(f"_b.{c}") for c in columns]
 
 
 def timeline(rows: DataFrame) -> DataFrame:
@@ -62,3 +71,20 @@ def timeline(rows: DataFrame) -> DataFrame:
         "_first", F.row_number().over(by_time) == 1).where(F.col("_first") | ~F.col("_before").eqNullSafe(values))
     return changed.select(*EXPENSE_COLUMNS, F.row_number().over(by_time).alias("version"), F.col("fetched_at").alias("valid_from"),
                           F.lead("fetched_at").over(by_time).alias("valid_to"))
+
+
+def steps(before: DataFrame, answers: DataFrame) -> DataFrame:
+    """The versions that expenses go through while answers are merged into ``before`` one by one.
+
+    Answers count in the order of (fetched_at, fetch_id), whatever ``before`` has merged already. Adds
+    ``began`` and ``ended``, the answers (as such a pair) that began and ended a version: null where it
+    stood before all of them, or still stands. An answer that changes no value of an id begins no version.
+    """
+    answer = F.struct("fetched_at", "fetch_id")
+    records = before.withColumn("began", F.when(F.lit(False), answer)).unionByName(answers.withColumn("began", answer))
+    in_turn = Window.partitionBy("id").orderBy(F.col("began").asc_nulls_first())
+    counted = _greatest(records, "id", "began").withColumn("_b", F.max("_b").over(in_turn)).select(*_values(EXPENSE_COLUMNS), "began")
+    values = F.struct(*[c for c in EXPENSE_COLUMNS if c != "id"])
+    changed = counted.withColumn("_before", F.lag(values).over(in_turn)).withColumn("_first", F.row_number().over(in_turn) == 1)
+    return changed.where(F.col("_first") | ~F.col("_before").eqNullSafe(values)).select(
+        *EXPENSE_COLUMNS, "began", F.lead("began").over(in_turn).alias("ended"))

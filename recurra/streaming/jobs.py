@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurra.functions import flags
-from recurra.operators import linear, merging
+from recurra.operators import changes, linear, merging
 from recurra.plans import request_jobs
 from recurra.plans.model_jobs import batch_predictions
 from recurra.schema import BATCH_REQUEST_SCHEMA, EXPENSE_COLUMNS, PREDICTION_REQUEST_SCHEMA, RESPONSE_SCHEMA
@@ -300,6 +300,53 @@ def stream_predict_live(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, requests, "results", LIVE_SCHEMA)
 
 
+# --- predictions kept current ----------------------------------------------------------------
+
+CHANGE_SCHEMA = "fetch_id BIGINT, id STRING, monthly BOOLEAN"
+
+
+def start_prediction_changes(spark: SparkSession, source: str, table: HistoryTable, model, paths: StreamPaths,
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             sink: sinks.MessageSink | None = None) -> StreamingQuery:
+    """Merges API answers into the history and publishes the predictions that each of them changed to ``sink``.
+
+    Answers count one by one in order of arrival; one that the stream delivers after later ones counts
+    when it is delivered, and never replaces newer values. The micro-batch is merged as its last step, so
+    one that is replayed either finds the history as it was or is done already.
+    """
+    stream = table_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = table.current()
+        if before.batches.get(paths.root, -1) >= batch_id:
+            return
+        c = responses.classify(batch).persist()
+        try:
+            _write_batch(responses.quarantine(c), paths, "quarantine", batch_id)
+            answers = merging.fetched(responses.flatten(c))
+            _write_batch(merging.steps(table.records(before), answers), paths, "steps", batch_id)
+            versions = spark.read.parquet(f"{paths.output('steps')}/batch={batch_id}")
+            _write_batch(changes.prediction_changes(versions, model), paths, "changes", batch_id)
+            changed = spark.read.schema(CHANGE_SCHEMA).parquet(f"{paths.output('changes')}/batch={batch_id}")
+            _publish(changed.select(F.col("id").alias("key"), flags.update_message(
+                F.col("fetch_id").cast("string"), F.col("id"), F.col("monthly")).alias("value")), paths, batch_id, sink)
+            table.merge(answers, paths.root, batch_id)
+        finally:
+            c.unpersist()
+
+    return _start(stream, process, paths, available_now)
+
+
+def stream_prediction_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the answer stream over the stored answers to completion; returns every change of a prediction."""
+    paths = StreamPaths(new_work_dir(spark, "stream_prediction_changes"))
+    model = linear.fixed_model(read_table(spark, folder, "model_terms"))
+    table = HistoryTable(spark, paths.root)
+    table.replace(merging.latest(history_records(spark, folder)))
+    _run(start_prediction_changes(spark, table_path(folder, "expense_responses"), table, model, paths))
+    return read_output(spark, paths, "changes", CHANGE_SCHEMA)
+
+
 # --- batch requests -------------------------------------------------------------------------
 
 BACKFILL_SCHEMA = "correlationId STRING, id STRING, monthly BOOLEAN"
