@@ -29,6 +29,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a start tag of the same group ends.
 CLOSED_BY = {"p": "p", "li": "li", "tr": "tr", "td": "td th", "th": "td th", "dt": "dt dd", "dd": "dt dd", "option": "option"}
 
+#: Elements within elements that are told apart; deeper ones count as siblings, as in browsers.
+DEEPEST = 512
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?][^>]*+>", re.I | re.S)
@@ -46,7 +49,8 @@ class Block(NamedTuple):
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single."""
     out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
+    # Open elements: name, the features of it and all above, whether one of these is marked.
+    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
     parts: list[str] = []
     state = {"link": 0, "linked": 0}
 
@@ -54,8 +58,8 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                names = tuple(dict.fromkeys(n for _, own, _ in stack for n in own))
-                out.append(Block(text, names, min(state["linked"], len(text)), any(m for *_, m in stack)))
+                _, names, marked = stack[-1]
+                out.append(Block(text, names, min(state["linked"], len(text)), marked))
             parts.clear()
         state["linked"] = 0
 
@@ -88,10 +92,12 @@ def blocks(page: str) -> list[Block]:
                 while stack.pop()[0] != name:
                     pass
             continue
-        if stack and stack[-1][0] in CLOSED_BY.get(name, "").split() or stack and stack[-1][0] == "p":
+        if stack[-1][0] and (stack[-1][0] in CLOSED_BY.get(name, "").split() or stack[-1][0] == "p") or len(stack) > DEEPEST:
             stack.pop()
         words = {w for v in _NAMES.findall(attributes) for w in _LETTERS.findall(v.lower())} if attributes else ()
-        stack.append((name, (name, *("." + w for w in sorted(words))), MARK in attributes))
+        _, above, marked = stack[-1]
+        new = [n for n in (name, *("." + w for w in sorted(words))) if n not in above]
+        stack.append((name, (*above, *new) if new else above, marked or MARK in attributes))
     add(page[at:])
     flush()
     return out

@@ -1,9 +1,12 @@
 """Main-text extraction: held-out layouts, and the cutting of pages into blocks. All pages are made up."""
 
+import itertools
+import time
+
 import pytest
 
 from recurra.llm.labelled_pages import labelled_pages
-from recurra.llm.main_text import blocks, main_texts, train
+from recurra.llm.main_text import blocks, main_texts, text_features, train
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +48,20 @@ def test_a_whole_page_and_odd_rows(spark, model):
     text = "A storm\nIt rained all day.\nYes.\nThen & only then it stopped."
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), None: ("", 0)}
     assert main_texts(pages.limit(0), model).collect() == []
+
+
+def test_deep_nesting_takes_linear_time():
+    page = "".join(f"<div class=x{'abcdefghij'[i % 10]}>text {i}" for i in range(40_000))
+    start = time.process_time()
+    found = blocks(page)
+    assert len(found) == 40_000 and found[-1].text == "text 39999" and ".xj" in found[-1].path
+    assert time.process_time() - start < 20
+
+
+def test_decoding_finds_the_best_of_all_labellings(model):
+    for page in (blocks(p)[:9] for p in labelled_pages(20, seed=5)):
+        def total(labels):
+            own = sum(sum(model.weights.get(f, 0.0) for f in ("#bias", *b.path, *text_features(b))) for b, main in zip(page, labels) if main)
+            return own + sum(model.steps[a][b] for a, b in zip(labels, labels[1:]))
+        best = max(itertools.product((False, True), repeat=len(page)), key=total)
+        assert abs(total(best) - total(model.decode(page))) < 1e-9
