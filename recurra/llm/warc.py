@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from recurra.llm.tables import SLICE_BYTES, slices, stored
 
-#: Records of one archive file. Readers take a file at a time.
-FILE_RECORDS = 30_000
+#: Slices of pages (SLICE_BYTES each, or one longer page) of one archive file. Readers take a file at a time.
+FILE_SLICES = 16
+#: What stands between two records.
+GAP = "\r\n\r\n"
 
 RECORDS = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, date string, "
            "payload_digest string, payload_bytes long, fields map<string,string>, payload binary")
@@ -69,7 +71,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, date: st
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "html"):
             rows = zip(*(piece.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "original")))
-            yield pa.RecordBatch.from_arrays([pa.array([r for i, u, h, d, o in rows for r in _records(i, u, h or "", d, o, date)], pa.string())], names=["value"])
+            records = GAP.join(r for i, u, h, d, o in rows for r in _records(i, u, h or "", d, o, date))
+            yield pa.RecordBatch.from_arrays([pa.array([records], pa.string())], names=["value"])
 
     pages = pages.select(F.col("page_id").cast("long"), "url", "html").where("page_id is not null")
     known = stored(pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest string, size long"), "payload-digests")
@@ -77,7 +80,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, date: st
     known = known.join(first, "digest", "left").select("page_id", "digest", F.when(
         (F.col("size") >= revisit_bytes) & (F.col("original") < F.col("page_id")), F.col("original")).alias("original"))
     records = pages.join(known, "page_id").mapInArrow(render, "value string")
-    records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    records.write.option("lineSep", GAP).option("compression", "gzip").option("maxRecordsPerFile", FILE_SLICES).text(path)
 
 
 def parse_archive(stream: io.BufferedIOBase) -> Iterator[dict]:

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import base64
 
+from recurra.llm import warc
 from recurra.llm.warc import assemble_captures, read_archives, write_archives
 from recurra.session import new_work_dir
 
@@ -40,3 +41,13 @@ def test_empty_table(spark):
     path = new_work_dir(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert assemble_captures(read_archives(spark, path)).collect() == []
+
+
+def test_files_are_bounded_by_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_SLICES", 2)
+    path = new_work_dir(spark, "archives")
+    pages = spark.range(12).selectExpr("id as page_id", "'u' as url", "concat(id, repeat('long page ', 300000)) as html").coalesce(1)
+    write_archives(pages, path)
+    sizes = [len(gzip.open(f).read()) for f in glob.glob(f"{path.removeprefix('file:')}/*.gz")]
+    assert len(sizes) >= 6 and max(sizes) < 7_000_000
+    assert read_archives(spark, path, with_payload=False).where("type = 'response'").count() == 12
