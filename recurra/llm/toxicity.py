@@ -23,6 +23,8 @@ from recurra.llm.tables import slices, stored
 
 #: Log-odds that an entry needs: it is 20 times as frequent in toxic texts.
 LEAST_WEIGHT = 3.0
+#: The log-odds of toxicity of a text without any entry are at most this.
+NO_ENTRY = -1.0
 #: Letters of other scripts that look like a Latin one.
 LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "н": "h", "о": "o",
@@ -104,12 +106,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([c[e] for e in entries], pa.int64()) for c in (counts[1], counts[0]))], names=["entry", "t", "c"])
 
 
-def learn_lexicon(labelled: DataFrame, sample: int = 20_000, entries: int = 2_000, evidence: float = 16.0) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, sample: int = 20_000, evidence: float = 16.0) -> Lexicon:
     """Learn a lexicon from labelled texts (text, toxic 0 or 1).
 
     Fits on about `sample` rows, chosen by a hash of the text; copies of a text count once. An entry
-    must be more frequent in toxic texts, with a log-likelihood ratio of at least `evidence`; the
-    `entries` with the most evidence stay. Without toxic or other texts the lexicon is empty.
+    must be more frequent in toxic texts, with a log-likelihood ratio of at least `evidence`. Without
+    toxic or other texts the lexicon is empty. Where most labels are toxic, these count for less, so
+    that toxicity is never taken for granted: a text without any entry scores below 0.5.
     """
     labelled = labelled.where("toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("int"))
     turns = max(1, labelled.count() // sample)
@@ -124,11 +127,12 @@ def learn_lexicon(labelled: DataFrame, sample: int = 20_000, entries: int = 2_00
                  + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / ((F.col("t") + F.col("c")) * (1 - share)))).otherwise(0))
     weight = F.log((F.col("t") + 0.5) / (n_t + 1)) - F.log((F.col("c") + 0.5) / (n_c + 1))
     best = found.where("t > 0").select("entry", ratio.alias("ratio"), weight.alias("weight")).where(
-        (F.col("ratio") >= evidence) & (F.col("weight") > LEAST_WEIGHT)).orderBy(F.desc("ratio"), "entry").limit(entries)
+        (F.col("ratio") >= evidence) & (F.col("weight") > LEAST_WEIGHT))
     lexicon = Lexicon({x.entry: x.weight for x in best.collect()})
     seen = _scored(labelled, lexicon, "toxic", raw=True).groupBy("toxic", F.round("score", 2).alias("x")).count().collect()
-    slope, offset = _logistic(*(np.array(c, float) for c in zip(*((x["x"], x.toxic, x["count"]) for x in seen))))
-    return lexicon._replace(slope=slope, offset=offset)
+    less = min(1.0, n_c / n_t)
+    slope, offset = _logistic(*(np.array(c, float) for c in zip(*((x["x"], x.toxic, x["count"] * (less if x.toxic else 1)) for x in seen))))
+    return lexicon._replace(slope=slope, offset=min(offset, NO_ENTRY))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:

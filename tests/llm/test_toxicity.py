@@ -48,3 +48,13 @@ def test_without_labels_nothing_is_toxic(spark):
     lexicon = learn_lexicon(spark.createDataFrame([], "text string, toxic int"))
     assert all(x.score < 0.5 for x in toxicity(docs, lexicon).collect())
     assert toxicity(docs.limit(0), lexicon).collect() == []
+
+
+@pytest.mark.parametrize("insult", ["", " vexora vexora"])
+def test_clean_texts_stay_clean_when_most_labels_are_toxic(spark, insult):
+    r = random.Random(4)
+    texts = [(" ".join("".join(r.choices("abcdefgh", k=4)) for _ in range(60)), int(i % 5 < 3)) for i in range(400)]
+    docs = spark.createDataFrame([(t + insult * toxic, toxic) for t, toxic in texts], "text string, toxic int")
+    scored = toxicity(docs, learn_lexicon(docs)).collect()
+    assert all(x.score < 0.5 for x in scored if not x.toxic)
+    assert not insult or all(x.score >= 0.5 for x in scored if x.toxic)
