@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 #: Candidates and queries that meet in one task.
 BLOCK_ROWS = 8192
-#: Candidates with the best bounds that are evaluated before all others.
+#: Candidates of the first portion that a query evaluates; each next portion has twice as many.
 FIRST = 256
-#: Queries that are bounded and evaluated at once.
+#: Queries whose bounds are held at once.
 TOGETHER = 64
+#: Vectors looked at for each pivot chosen.
+PIVOT_CHOICE = 64
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -36,8 +38,11 @@ def _widened(m: np.ndarray, width: int) -> np.ndarray:
 
 
 def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                 pivots: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the ids and products of its k best vectors with other ids (ties: smaller ids)."""
+                 pivots: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """For each query, the ids and products of its k best vectors with other ids (ties: smaller ids).
+
+    The third value is the number of vectors evaluated for it.
+    """
     width = max(m.shape[1] for m in (queries, vectors, pivots))
     queries, vectors, pivots = (_widened(m, width) for m in (queries, vectors, pivots))
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, width)
@@ -52,45 +57,56 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     own = np.sqrt(np.maximum(0, q_length[:, None] + p_length[None, :] - 2 * (q @ p.T))).astype(np.float32)
     slack = 1e-3 * (top + q_length.max(initial=0)) + 1
     queries, vectors = queries.astype(exact), vectors.astype(exact)
-    out: list = [None] * len(queries)
-    by_pivot = np.argsort(own.argmin(axis=1), kind="stable")  # similar queries share what they evaluate
+    out = []
     for lo in range(0, len(queries), TOGETHER):
-        some = by_pivot[lo:lo + TOGETHER]
+        some = slice(lo, lo + TOGETHER)
         low = np.abs(table[0] - own[some, :1])
         for j in range(1, len(table)):
             np.maximum(low, np.abs(table[j] - own[some, j:j + 1]), out=low)
-        bound = ((q_length[some, None] + top + slack).astype(np.float32) - low * low) / 2
-        bound[ids[None, :] == query_ids[some, None]] = -np.inf
-        # The best bounds first. The k-th best product among them tells which others could still matter.
-        near = np.argpartition(-bound, min(FIRST, bound.shape[1] - 1), axis=1)[:, :FIRST]
-        least = np.full(len(some), -np.inf)
-        if near.shape[1] > k:
-            for i, row in enumerate(near):
-                score = np.where(np.isfinite(bound[i, row]), vectors[row] @ queries[some[i]], -np.inf)
-                least[i] = np.partition(score, -k)[-k]
-        left = np.flatnonzero((bound >= least[:, None]).any(axis=0))
-        scores = queries[some] @ vectors[left].T
-        for i, at in enumerate(some):
-            keep = np.flatnonzero((scores[i] >= least[i]) & np.isfinite(bound[i, left]))
-            if len(keep) > k:
-                reach = np.partition(scores[i, keep], -k)[-k]
-                keep = keep[scores[i, keep] >= reach]
-            keep = keep[np.lexsort((ids[left[keep]], -scores[i, keep]))[:k]]
-            out[at] = ids[left[keep]], scores[i, keep].astype(np.int64)
+        bounds = ((q_length[some, None] + top + slack).astype(np.float32) - low * low) / 2
+        for query, own_id, bound in zip(queries[some], query_ids[some], bounds):
+            order = np.argsort(-bound)
+            order = order[ids[order] != own_id]
+            best, scores = order[:0], np.zeros(0, exact)
+            at, portion = 0, FIRST
+            # No vector from here on can reach the k-th best product once the next bound doesn't.
+            while at < len(order) and (len(best) < k or bound[order[at]] >= scores[-1]):
+                new = order[at:at + portion]
+                at, portion = at + len(new), 2 * portion
+                best, scores = np.concatenate([best, new]), np.concatenate([scores, vectors[new] @ query])
+                if len(best) > k:
+                    kept = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                    best, scores = best[kept], scores[kept]
+                first = np.lexsort((ids[best], -scores))[:k]
+                best, scores = best[first], scores[first]
+            out.append((ids[best], scores.astype(np.int64), at))
     return out
 
 
+def far_apart(vectors: np.ndarray, n: int) -> np.ndarray:
+    """Up to n of the vectors, each the one farthest from those before it."""
+    x = vectors.astype(np.float64)
+    chosen, gap = [0] if len(x) else [], np.full(len(x), np.inf)
+    while chosen and len(chosen) < n:
+        gap = np.minimum(gap, ((x - x[chosen[-1]]) ** 2).sum(axis=1))
+        if not gap.max() > 0:
+            break
+        chosen.append(int(gap.argmax()))
+    return vectors[chosen]
+
+
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = 16) -> DataFrame:
     """The k vectors with the largest inner product with each query.
 
     Both tables have vec_id long and vector array<long>. A vector with the query's own id is no
-    candidate. `pivots` vectors are drawn by a hash of the id. Returns query_id, rank (from 1),
+    candidate. The pivots are chosen far apart among PIVOT_CHOICE times as many vectors, drawn by a
+    hash of the id. Returns query_id, rank (from 1),
     vec_id, score; ties go to smaller ids. Rows without an id or a vector take no part; shorter
     vectors are filled up with zeros.
     """
     vectors, queries = (d.select("vec_id", "vector").where("vec_id is not null and vector is not null") for d in (vectors, queries))
-    chosen = [x.vector for x in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
-    table = _matrix(pa.chunked_array([pa.array(chosen, pa.list_(pa.int64()))]))
+    chosen = [x.vector for x in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_CHOICE * pivots).collect()]
+    table = far_apart(_matrix(pa.chunked_array([pa.array(chosen, pa.list_(pa.int64()))])), pivots)
     parts, turns = (max(1, -(-d.count() // BLOCK_ROWS)) for d in (vectors, queries))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -98,8 +114,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int
             return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
         ids = right.column("vec_id").to_numpy()
         found = top_products(_matrix(left.column("vector")), left.column("vec_id").to_numpy(), _matrix(right.column("vector")), ids, table, k)
-        return pa.table({"query_id": np.repeat(left.column("vec_id").to_numpy(), [len(x) for x, _ in found]),
-                         "vec_id": np.concatenate([x for x, _ in found]), "score": np.concatenate([x for _, x in found])})
+        return pa.table({"query_id": np.repeat(left.column("vec_id").to_numpy(), [len(x) for x, *_ in found]),
+                         "vec_id": np.concatenate([x for x, *_ in found]), "score": np.concatenate([x for _, x, _ in found])})
 
     def dealt(d: DataFrame, own: int, others: int, first: bool) -> DataFrame:
         block, other = F.pmod(F.xxhash64("vec_id"), F.lit(own)), F.explode(F.sequence(F.lit(0), F.lit(others - 1)))

@@ -30,3 +30,17 @@ def test_few_and_no_vectors(spark):
     got = sorted(map(tuple, exact_top_k(vectors, vectors.where("vec_id = 0")).collect()))
     assert got == [(0, 1, 1, 3), (0, 2, 2, 0)]
     assert exact_top_k(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_few_vectors_of_other_groups_are_evaluated():
+    r = np.random.default_rng(5)
+    centres = r.normal(size=(40, 16)) * 500
+    m = np.concatenate([c + r.normal(size=(200, 16)) * 10 for c in centres])
+    m = (m / np.linalg.norm(m, axis=1, keepdims=True) * 4000).astype(np.int64)
+    ids = np.arange(len(m))
+    found = vector_search.top_products(m[::80], ids[::80], m, ids, vector_search.far_apart(m[r.permutation(len(m))[:1024]], 16), 20)
+    for q, (best, scores, _) in zip(ids[::80], found):
+        products = m @ m[q]
+        assert best.tolist() == sorted(set(ids) - {q}, key=lambda i: (-products[i], i))[:20]
+        assert scores.tolist() == products[best].tolist()
+    assert np.mean([n for *_, n in found]) < 0.2 * len(m)
