@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -259,7 +260,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, keep_ids: bool = True, reuse:
             ids, counts, first, second = [], [], [], []
             for own in bpe.encode_batch([t or "" for t in piece.column("text").to_pylist()]):
                 if keep_ids:
-                    ids.append([int(x) for x in own.split()])
+                    ids.append(np.fromstring(own, np.int32, sep=" ") if own else ())
                 counts.append(own.count(" ") + bool(own))
                 first.append(hashlib.sha256(own.encode()).hexdigest())
                 second.append(hashlib.sha256(bpe.decode_joined(own).encode()).hexdigest())
