@@ -162,3 +162,67 @@ def test_flag_laws_on_stored_history(spark, scale):
     for n in FEATURE_NAMES:
         bad = bad | ~F.col(n).isin(0, 1)
     assert f.where(bad).count() == 0
+
+
+@pytest.mark.parametrize("few", [0, 5, 10_000])
+def test_results_do_not_depend_on_how_a_key_is_compared(spark, monkeypatch, few):
+    """Keys with few rows are compared directly, busy ones by their words; either way gives what the definition says."""
+    from recurra.operators import labels
+    from recurra.plans import request_jobs
+    monkeypatch.setattr(features, "FEW_ROWS", few)
+    r = random.Random(3)
+    words = ["rent", "flat", "garage", "march", "gym"]
+    rows = [(f"e{i % 150}", r.choice([0.0, -0.0, 5.0, 9.5, None]), r.choice(["FOOD", "CASA"]), f"2020{r.randrange(1, 7):02d}{r.randrange(1, 29):02d}",
+             " ".join(r.sample(words, r.randrange(4))), r.choice([True, False, None]), None, USER) for i in range(160)]
+    u = history.usable(spark.createDataFrame(rows, EXPENSE_SCHEMA)).cache()
+    sets = [set(x[4].split()) for x in rows]
+    month, day = [int(x[3][4:6]) for x in rows], [int(x[3][6:]) for x in rows]
+
+    def peers(i, lag, ids=None):
+        return [j for j in range(160) if rows[i][1] is not None and rows[j][1:3] == rows[i][1:3] and month[j] == month[i] - lag and rows[j][0] != ids]
+
+    def flag_text(i, ids=None, unlabelled=True, alone=1):
+        out = ""
+        for lag in range(1, 5):
+            m = peers(i, lag, ids)
+            n, s, days = len(m), sum(bool(sets[i] & sets[j]) for j in m), [day[j] for j in m]
+            same = day[i] in days
+            near = not same and n > 0 and min(days) <= day[i] + 3 and max(days) >= day[i] - 3
+            out += "".join(str(int(x)) for x in [n == s == 1, s == 2, s >= 3, n == 1 and s == 0, n >= 2 and s == 0, same, near])
+        own = [j for j in peers(i, 0, ids) if sets[i] & sets[j] and (rows[j][5] is None or not unlabelled)]
+        return out + str(int(len(own) > alone))
+
+    names = FEATURE_NAMES[:29]
+    got = sorted((x["id"], "".join(str(x[n]) for n in names)) for x in features.build_features(u, training=True).collect())
+    assert got == sorted((rows[i][0], flag_text(i, unlabelled=False)) for i in range(160))
+    got = sorted((x["id"], "".join(str(x[n]) for n in names)) for x in features.build_features(u, training=False).collect())
+    assert got == sorted((rows[i][0], flag_text(i)) for i in range(160) if rows[i][5] is None)
+
+    asked = [i for i in range(150) if rows[i][1] is not None]
+    requests = spark.createDataFrame([(str(i), *[rows[i][k] for k in (0, 7, 2, 1, 4, 3)]) for i in asked],
+                                     "correlationId string, id string, user string, category string, amount double, description string, date string")
+    scored = request_jobs.score_requests(requests, None, ["correlationId"], index=features.StoredIndex(u)).collect()
+    assert {x["correlationId"]: "".join(str(x[n]) for n in names) for x in scored} == {str(i): flag_text(i, ids=rows[i][0], alone=0) for i in asked}
+
+    counts = sorted((x["id"], x["lag"], x["n"], x["s"], x["min_day"] or 0, x["max_day"] or 0, x["same_day"]) for x in matching.match_counts(u).collect())
+    want, best, odd = [], [], [0, 0]
+    for i in range(160):
+        for lag in range(1, 5):
+            m = peers(i, lag)
+            days, s = [day[j] for j in m], sum(bool(sets[i] & sets[j]) for j in m)
+            want.append((rows[i][0], lag, len(m), s, min(days, default=0), max(days, default=0), day[i] in days))
+            odd[0] += len(m) >= 2 and s == 1
+            if m:
+                odd[1] += day[i] not in days and min(days) <= day[i] + 3 and max(days) >= day[i] - 3 and all(abs(d - day[i]) > 3 for d in days)
+                top = min(m, key=lambda j: (-len(sets[i] & sets[j]), rows[j][3], rows[j][0]))
+                best.append((rows[i][0], lag, rows[top][0], len(sets[i] & sets[top])))
+    assert counts == sorted(want)
+    assert sorted(map(tuple, matching.best_match(u).collect())) == sorted(best)
+    assert tuple(matching.quirk_counts(u).collect()[0]) == (*odd, 0)
+
+    suspects = []
+    for i in range(160):
+        near = [rows[j][5] for lag in range(-4, 5) if lag for j in peers(i, lag) if sets[i] & sets[j] and rows[j][5] is not None]
+        if rows[i][5] is not None and len(near) > 2 * near.count(rows[i][5]):
+            suspects.append((rows[i][0], rows[i][5], near.count(rows[i][5]), near.count(not rows[i][5])))
+    assert sorted(map(tuple, labels.suspect_labels(u).collect())) == sorted(suspects)
