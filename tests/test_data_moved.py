@@ -14,6 +14,7 @@ ROWS = 6000
 LIMITS = {
     "apply_model": 300,
     "class_report": 300,
+    "confusion_by_category": 300,
 }
 
 
