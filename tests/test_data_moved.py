@@ -15,6 +15,7 @@ LIMITS = {
     "apply_model": 300,
     "class_report": 300,
     "confusion_by_category": 300,
+    "feature_totals": 400,
 }
 
 
