@@ -16,6 +16,7 @@ LIMITS = {
     "class_report": 300,
     "confusion_by_category": 300,
     "feature_totals": 400,
+    "features_training": 300,
 }
 
 
