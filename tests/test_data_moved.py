@@ -17,6 +17,7 @@ LIMITS = {
     "confusion_by_category": 300,
     "feature_totals": 400,
     "features_training": 300,
+    "label_writeback": 400,
 }
 
 
