@@ -18,6 +18,7 @@ LIMITS = {
     "feature_totals": 400,
     "features_training": 300,
     "label_writeback": 400,
+    "match_counts": 300,
 }
 
 
