@@ -19,6 +19,7 @@ LIMITS = {
     "features_training": 300,
     "label_writeback": 400,
     "match_counts": 300,
+    "quirk_counts": 300,
 }
 
 
