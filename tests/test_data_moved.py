@@ -20,6 +20,7 @@ LIMITS = {
     "label_writeback": 400,
     "match_counts": 300,
     "quirk_counts": 300,
+    "score_model": 300,
 }
 
 
