@@ -21,6 +21,7 @@ LIMITS = {
     "match_counts": 300,
     "quirk_counts": 300,
     "score_model": 300,
+    "stage_counts": 400,
 }
 
 
