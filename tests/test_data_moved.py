@@ -22,6 +22,7 @@ LIMITS = {
     "quirk_counts": 300,
     "score_model": 300,
     "stage_counts": 400,
+    "stream_backfill": 300,
 }
 
 
