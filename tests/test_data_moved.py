@@ -23,6 +23,7 @@ LIMITS = {
     "score_model": 300,
     "stage_counts": 400,
     "stream_backfill": 300,
+    "grid_search": 400,
 }
 
 
