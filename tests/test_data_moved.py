@@ -24,6 +24,7 @@ LIMITS = {
     "stage_counts": 400,
     "stream_backfill": 300,
     "grid_search": 400,
+    "model_roundtrip": 400,
 }
 
 
