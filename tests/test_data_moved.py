@@ -25,6 +25,7 @@ LIMITS = {
     "stream_backfill": 300,
     "grid_search": 400,
     "model_roundtrip": 400,
+    "score_trained_model": 400,
 }
 
 
