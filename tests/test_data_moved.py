@@ -26,6 +26,7 @@ LIMITS = {
     "grid_search": 400,
     "model_roundtrip": 400,
     "score_trained_model": 400,
+    "stratified_split": 300,
 }
 
 
