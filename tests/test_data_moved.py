@@ -27,6 +27,7 @@ LIMITS = {
     "model_roundtrip": 400,
     "score_trained_model": 400,
     "stratified_split": 300,
+    "train_model": 400,
 }
 
 
