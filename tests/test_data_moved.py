@@ -28,6 +28,7 @@ LIMITS = {
     "score_trained_model": 400,
     "stratified_split": 300,
     "train_model": 400,
+    "train_then_predict": 400,
 }
 
 
