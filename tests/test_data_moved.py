@@ -29,6 +29,7 @@ LIMITS = {
     "stratified_split": 300,
     "train_model": 400,
     "train_then_predict": 400,
+    "feature_patterns": 300,
 }
 
 
