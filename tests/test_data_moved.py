@@ -30,6 +30,7 @@ LIMITS = {
     "train_model": 400,
     "train_then_predict": 400,
     "feature_patterns": 300,
+    "model_backtest": 300,
 }
 
 
