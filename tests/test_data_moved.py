@@ -31,6 +31,7 @@ LIMITS = {
     "train_then_predict": 400,
     "feature_patterns": 300,
     "model_backtest": 300,
+    "metrics_by_user": 300,
 }
 
 
