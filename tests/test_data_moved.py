@@ -32,6 +32,7 @@ LIMITS = {
     "feature_patterns": 300,
     "model_backtest": 300,
     "metrics_by_user": 300,
+    "refresh_then_predict": 400,
 }
 
 
