@@ -33,6 +33,7 @@ LIMITS = {
     "model_backtest": 300,
     "metrics_by_user": 300,
     "refresh_then_predict": 400,
+    "features_inference": 300,
 }
 
 
