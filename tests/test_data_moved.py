@@ -34,6 +34,7 @@ LIMITS = {
     "metrics_by_user": 300,
     "refresh_then_predict": 400,
     "features_inference": 300,
+    "monthly_commitments": 300,
 }
 
 
