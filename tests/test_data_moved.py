@@ -35,6 +35,7 @@ LIMITS = {
     "refresh_then_predict": 400,
     "features_inference": 300,
     "monthly_commitments": 300,
+    "stream_predict": 100,
 }
 
 
