@@ -36,6 +36,7 @@ LIMITS = {
     "features_inference": 300,
     "monthly_commitments": 300,
     "stream_predict": 100,
+    "predict_requests": 300,
 }
 
 
