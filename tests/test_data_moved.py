@@ -37,6 +37,7 @@ LIMITS = {
     "monthly_commitments": 300,
     "stream_predict": 100,
     "predict_requests": 300,
+    "request_features": 300,
 }
 
 
