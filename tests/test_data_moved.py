@@ -38,6 +38,7 @@ LIMITS = {
     "stream_predict": 100,
     "predict_requests": 300,
     "request_features": 300,
+    "update_events": 300,
 }
 
 
