@@ -39,6 +39,7 @@ LIMITS = {
     "predict_requests": 300,
     "request_features": 300,
     "update_events": 300,
+    "predict_batch": 300,
 }
 
 
