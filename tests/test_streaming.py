@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators import linear, merging
 from recurra.plans import ingest_jobs, model_jobs, request_jobs
+from recurra.schema import BATCH_REQUEST_SCHEMA
 from recurra.sources import responses, sinks
 from recurra.sources.tables import expense_history, history_records, read_table
 from recurra.sources.versions import HistoryTable
@@ -108,6 +109,24 @@ def test_backfill_stream_equals_per_request_batch(spark, scale):
     assert events.count() == got.count()
 
 
+def test_backfill_results_are_not_held_while_events_are_sent(spark):
+    held, sent = [], []
+
+    class Sink:
+        def write(self, messages):
+            held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+            sent.extend(r["key"] for r in messages.collect())
+
+    # Requests and predictions are made up for the test.
+    src = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    spark.createDataFrame([("r1", "u1", None), ("r2", None, None)], BATCH_REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    preds = spark.createDataFrame([("a", "u1", 1), ("b", "u2", 0)], "id STRING, user_id STRING, occurs_monthly INT")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs._run(jobs.start_backfill_stream(spark, src, preds, jobs.StreamPaths(tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")), sink=Sink()))
+    assert sorted(sent) == ["a", "a", "b"]
+    assert held == [before]
+
+
 def _as_part_files(spark, f: str) -> str:
     """The tables of a folder again, each as a folder of several part files."""
     out = tempfile.mkdtemp(prefix="stream-parts-", dir="/tmp")
