@@ -77,3 +77,16 @@ def test_each_row_is_shuffled_a_few_times_at_most(spark, tables, name):
     moved = sum(n for f, n in _shuffled(spark).items() if f not in before)
     # Files that Spark has removed meanwhile aren't counted.
     assert moved < LIMITS[name] * ROWS, f"{moved / ROWS:.0f} bytes a row"
+
+
+def test_pairs_of_payments_are_made_after_the_shuffle(spark, tables):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        before = _shuffled(spark)
+        __spark_entry__.queries()["lag_matches"](spark, tables).write.format("noop").mode("overwrite").save()
+        moved = sum(n for f, n in _shuffled(spark).items() if f not in before)
+    finally:
+        spark.conf.set(setting, usual)
+    assert 0 < moved < 150 * ROWS, f"{moved / ROWS:.0f} bytes a row"
