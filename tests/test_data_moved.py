@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 import __spark_entry__
-from recurra.schema import FEATURE_NAMES, TABLE_SCHEMAS
+from recurra.operators import merging
+from recurra.schema import EXPENSE_SCHEMA, FEATURE_NAMES, TABLE_SCHEMAS
+from recurra.sources.versions import HistoryTable
 
 ROWS = 6000
 
@@ -90,3 +92,14 @@ def test_pairs_of_payments_are_made_after_the_shuffle(spark, tables):
     finally:
         spark.conf.set(setting, usual)
     assert 0 < moved < 150 * ROWS, f"{moved / ROWS:.0f} bytes a row"
+
+
+def test_versions_of_expenses_shuffle_the_kept_answers_once(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), every_answer=True)
+    records = merging.with_origin(spark.createDataFrame([("a", 1.0, "FOOD", "20230105", "gym", None, 202301, "u")], EXPENSE_SCHEMA))
+    table.replace(records)
+    table.merge(records)
+    plan = merging.timeline(table.records())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    version = table.current()
+    assert table.timeline(version).inputFiles() == table.timeline(version).inputFiles()
