@@ -94,6 +94,12 @@ def test_pairs_of_payments_are_made_after_the_shuffle(spark, tables):
     assert 0 < moved < 150 * ROWS, f"{moved / ROWS:.0f} bytes a row"
 
 
+def test_steps_of_the_history_shuffle_its_records_once(spark):
+    records = merging.with_origin(spark.createDataFrame([("a", 1.0, "FOOD", "20230105", "gym", None, 202301, "u")], EXPENSE_SCHEMA))
+    plan = merging.steps(records, records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_versions_of_expenses_shuffle_the_kept_answers_once(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path), every_answer=True)
     records = merging.with_origin(spark.createDataFrame([("a", 1.0, "FOOD", "20230105", "gym", None, 202301, "u")], EXPENSE_SCHEMA))
