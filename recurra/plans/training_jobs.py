@@ -23,37 +23,36 @@ def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
     return labels.suspect_labels(usable_history(spark, folder))
 
 
-def split_rows(spark: SparkSession, folder: str, seed: int = training.SEED) -> DataFrame:
+def split_rows(rows: DataFrame, seed: int = training.SEED) -> DataFrame:
     """Labelled rows with ``split`` (exact stratified 80/20), written as a table."""
-    rows = labelled_rows(spark, folder)
     return sinks.materialise(training.stratified_split(rows, seed), "train_test_split")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """(id, label, split) per labelled row; the training and test sets are written."""
-    s = split_rows(spark, folder)
+    s = split_rows(labelled_rows(spark, folder))
     for part in ("train", "test"):
         sinks.materialise(s.where(F.col("split") == part).select(*FEATURE_NAMES, "label"), f"{part}_set")
     return s.select("id", "label", "split")
 
 
-def fit_and_save(spark: SparkSession, folder: str,
-                 model_path: str | None = None) -> tuple[PipelineModel, str, DataFrame]:
-    """Fits on the training split, saves the model; returns (model, model path, split rows).
+def fit_and_save(rows: DataFrame, model_path: str | None = None) -> tuple[PipelineModel, str, DataFrame]:
+    """Fits on the training split of labelled rows, saves the model; returns (model, model path, split rows).
 
-    ``model_path`` names a new folder for the model; by default it is one below the work root.
+    ``rows`` come from a written table, as they are read several times. ``model_path`` names a new
+    folder for the model; by default it is one below the work root.
     """
-    s = split_rows(spark, folder)
+    s = split_rows(rows)
     training.require_both_labels(training.label_counts(s))
     model = training.fit(s.where(F.col("split") == "train"))
-    path = model_path or new_work_dir(spark, "model")
+    path = model_path or new_work_dir(rows.sparkSession, "model")
     model.write().save(path)
     return model, path, s
 
 
 def train_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fits on 80% of the labelled rows, saves the model and reports hold-out metrics."""
-    model, _, s = fit_and_save(spark, folder, model_path)
+    model, _, s = fit_and_save(labelled_rows(spark, folder), model_path)
     test = s.where(F.col("split") == "test")
     return metrics.headline(linear.predict(model, test))
 
@@ -63,8 +62,9 @@ def score_trained_model(spark: SparkSession, folder: str, model_path: str | None
 
     Without ``model_path`` a model is trained and saved first.
     """
-    loaded = PipelineModel.load(model_path or fit_and_save(spark, folder)[1])
-    return metrics.headline(linear.predict(loaded, labelled_rows(spark, folder)))
+    rows = labelled_rows(spark, folder)
+    loaded = PipelineModel.load(model_path or fit_and_save(rows)[1])
+    return metrics.headline(linear.predict(loaded, rows))
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     session and writes its predictions per distinct flag pattern; both sides
     then meet on the pattern, since a prediction depends on the flags only.
     """
-    model, path, _ = fit_and_save(spark, folder)
+    model, path, _ = fit_and_save(labelled_rows(spark, folder))
     rows = features_training(spark, folder)
     pattern = training.pattern_string().alias("_pattern")
     before = linear.predict(model, rows).select("id", pattern, F.col("occurs_monthly").alias("before"))
@@ -102,7 +102,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_then_predict(spark: SparkSession, folder: str, correlation_id: str = "train-then-predict") -> DataFrame:
     """Trains on the labelled rows, then classifies every unlabelled row and publishes updates."""
-    model, _, _ = fit_and_save(spark, folder)
+    model, _, _ = fit_and_save(labelled_rows(spark, folder))
     preds = linear.predict(model, features_inference(spark, folder)).select("id", "occurs_monthly")
     preds = sinks.materialise(preds, "predictions")
     sinks.publish_updates(spark, preds, correlation_id)

@@ -8,6 +8,7 @@ import pytest
 import __spark_entry__
 from recurra.operators import merging
 from recurra.schema import EXPENSE_SCHEMA, FEATURE_NAMES, TABLE_SCHEMAS
+from recurra.session import work_root
 from recurra.sources.versions import HistoryTable
 
 ROWS = 6000
@@ -81,6 +82,16 @@ def test_each_row_is_shuffled_a_few_times_at_most(spark, tables, name):
     assert moved < LIMITS[name] * ROWS, f"{moved / ROWS:.0f} bytes a row"
 
 
+@pytest.mark.parametrize("name", ["score_trained_model"])
+def test_features_for_training_are_built_once(spark, tables, name):
+    def written():
+        root = Path(work_root(spark).removeprefix("file:"), "recurra")
+        return [len(list((root / stage).glob("*"))) for stage in ("usable_history", "features_training")]
+    before = written()
+    __spark_entry__.queries()[name](spark, tables)
+    assert written() == [n + 1 for n in before]
+
+
 def test_pairs_of_payments_are_made_after_the_shuffle(spark, tables):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     usual = spark.conf.get(setting)
