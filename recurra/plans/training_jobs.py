@@ -83,8 +83,8 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     session and writes its predictions per distinct flag pattern; both sides
     then meet on the pattern, since a prediction depends on the flags only.
     """
-    model, path, _ = fit_and_save(labelled_rows(spark, folder))
     rows = features_training(spark, folder)
+    model, path, _ = fit_and_save(training.labelled(rows))
     pattern = training.pattern_string().alias("_pattern")
     before = linear.predict(model, rows).select("id", pattern, F.col("occurs_monthly").alias("before"))
     other = spark.newSession()
