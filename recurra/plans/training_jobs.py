@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.operators import labels, linear, metrics, training
-from recurra.plans.feature_jobs import features_inference, features_training, usable_history
+from recurra.operators import features, labels, linear, metrics, training
+from recurra.plans.feature_jobs import features_training, usable_history
 from recurra.schema import FEATURE_NAMES
 from recurra.session import new_work_dir
 from recurra.sources import sinks
@@ -102,8 +102,11 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_then_predict(spark: SparkSession, folder: str, correlation_id: str = "train-then-predict") -> DataFrame:
     """Trains on the labelled rows, then classifies every unlabelled row and publishes updates."""
-    model, _, _ = fit_and_save(labelled_rows(spark, folder))
-    preds = linear.predict(model, features_inference(spark, folder)).select("id", "occurs_monthly")
+    usable = usable_history(spark, folder)
+    known = sinks.materialise(features.build_features(usable, training=True), "features_training")
+    model, _, _ = fit_and_save(training.labelled(known))
+    new = sinks.materialise(features.build_features(usable, training=False), "features_inference")
+    preds = linear.predict(model, new).select("id", "occurs_monthly")
     preds = sinks.materialise(preds, "predictions")
     sinks.publish_updates(spark, preds, correlation_id)
     return preds

@@ -82,7 +82,7 @@ def test_each_row_is_shuffled_a_few_times_at_most(spark, tables, name):
     assert moved < LIMITS[name] * ROWS, f"{moved / ROWS:.0f} bytes a row"
 
 
-@pytest.mark.parametrize("name", ["score_trained_model", "model_roundtrip"])
+@pytest.mark.parametrize("name", ["score_trained_model", "model_roundtrip", "train_then_predict"])
 def test_features_for_training_are_built_once(spark, tables, name):
     def written():
         root = Path(work_root(spark).removeprefix("file:"), "recurra")
